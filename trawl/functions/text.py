@@ -7,12 +7,19 @@ regular-expression rewrites over the raw HTML; every step is a native
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .urls import col_
 
+# Python functions of this module run on executors (vectorised UDF / grouped
+# map); ship them by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Tags that the browser renders as a break between words.
 BLOCK_TAGS = ["p", "div", "br", "li", "ul", "nav", "article", "h[1-6]", "tr", "td", "table",
               "section"]
@@ -53,7 +60,7 @@ def body_text(html) -> Column:
     other tag removed; (6) ``&nbsp;``, ``&lt;``, ``&gt;``, ``&quot;``, then
     ``&amp;`` decoded. Numeric entities stay; CSS-hidden text is kept.
     """
-    s = F.regexp_extract(col_(html), _BODY, 1)
+    s = F.regexp_extract(F.coalesce(col_(html), F.lit("")), _BODY, 1)
     s = F.regexp_replace(s, _COMMENT, "")
     s = F.regexp_replace(s, _SCRIPT_STYLE, "")
     s = F.regexp_replace(s, _BLOCK, " ")

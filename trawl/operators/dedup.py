@@ -70,7 +70,7 @@ def first_page_per_hash(fetched_html: DataFrame) -> DataFrame:
         F.min("page_id").alias("first_page_id"), F.count(F.lit(1)).alias("n_pages"))
 
 
-def _stored_keeper_excluding_self(pages: DataFrame, registry: DataFrame) -> DataFrame:
+def stored_keeper_excluding_self(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """page_id, stored_keeper: smallest stored HTML id with the page's hash,
     other than the page itself."""
     reg = registry.join(pages.select("html_hash").distinct(), "html_hash", "left_semi")
@@ -107,7 +107,7 @@ def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
     p = materialize(p.withColumn("html_hash", content_hash("text")))
     html_pages = p.filter(is_html).select("page_id", "html_hash")
     batch_min = html_pages.groupBy("html_hash").agg(F.min("page_id").alias("batch_min"))
-    stored = _stored_keeper_excluding_self(html_pages, stored_registry(web_page))
+    stored = stored_keeper_excluding_self(html_pages, stored_registry(web_page))
     keeper = F.coalesce("stored_keeper", "batch_min")
     j = (p.join(batch_min, "html_hash", "left").join(stored, "page_id", "left")
          .withColumn("keeper", F.when(is_html, keeper)))

@@ -10,15 +10,22 @@ share of the frontier does not land in one task.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as _dt
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_AS_OF = "2026-03-16 00:00:00"
 
+# Python functions of this module run on executors (vectorised UDF / grouped
+# map); ship them by value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _ts(v) -> F.Column:
     return F.lit(v).cast("timestamp_ntz")

@@ -51,12 +51,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 spark.sparkContext.setCheckpointDir(d)
             except Exception:
                 pass
+    if not d and _is_local(spark):
+        # A single-machine session (tests, a laptop): its own disk is shared by
+        # every task, so a fresh folder there is safe. On a cluster the folder
+        # must be given.
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="trawl-checkpoint-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     return d
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return it read back.
 
