@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import (URL_GRAMMAR, host_allowed, strip_host_mask, trim_blanks,
                               with_canonical)
+from ..session import materialize
 from .common import newest_per_key
 from .robots import (DEFAULT_BOT, DEFAULT_DELAY, parse_robots_rules, robots_crawl_delay,
                      robots_fetch_bodies, robots_sitemap_directives, site_robots_bodies,
@@ -84,16 +85,14 @@ def register_new_servers(url_candidate: DataFrame, dns_answer: DataFrame, web_se
         F.lit(False).alias("lock"))
 
 
-def register_new_sites(url_candidate: DataFrame, dns_answer: DataFrame, web_site: DataFrame,
-                       robots_response: DataFrame, allow: list[str] | None = None,
-                       bot: str = DEFAULT_BOT, default_delay: int = DEFAULT_DELAY) -> DataFrame:
-    """domain, ip, robots_content, delay, sitemap_content of sites to add:
-    resolved candidate hosts whose domain no stored site holds."""
-    known = web_site.select(F.lower("domain").alias("host"))
-    hosts = _resolved_hosts(url_candidate, dns_answer, allow).join(known, "host", "left_anti")
+def sites_for_hosts(hosts: DataFrame, robots_response: DataFrame, bot: str = DEFAULT_BOT,
+                    default_delay: int = DEFAULT_DELAY) -> DataFrame:
+    """domain, ip, robots_content, delay, sitemap_content for (host, ip) rows:
+    the site rows registration makes from each host's newest robots fetch."""
     fetched = robots_fetch_bodies(robots_response).select(
         F.col("domain").alias("host"), F.when(F.col("valid"), F.col("body")).alias("body"))
-    b = hosts.join(fetched, "host", "left").select(F.col("host").alias("domain"), "ip", "body")
+    b = materialize(hosts.join(fetched, "host", "left")
+                    .select(F.col("host").alias("domain"), "ip", "body"))
     bodies = b.select("domain", "body")
     delay = robots_crawl_delay(bodies, bot, default_delay)
     maps = robots_sitemap_directives(bodies)
@@ -103,6 +102,16 @@ def register_new_sites(url_candidate: DataFrame, dns_answer: DataFrame, web_site
                     F.when(F.col("body").isNotNull(), F.col("sitemaps")).alias("sitemap_content")))
 
 
+def register_new_sites(url_candidate: DataFrame, dns_answer: DataFrame, web_site: DataFrame,
+                       robots_response: DataFrame, allow: list[str] | None = None,
+                       bot: str = DEFAULT_BOT, default_delay: int = DEFAULT_DELAY) -> DataFrame:
+    """domain, ip, robots_content, delay, sitemap_content of sites to add:
+    resolved candidate hosts whose domain no stored site holds."""
+    known = web_site.select(F.lower("domain").alias("host"))
+    hosts = _resolved_hosts(url_candidate, dns_answer, allow).join(known, "host", "left_anti")
+    return sites_for_hosts(hosts, robots_response, bot, default_delay)
+
+
 def _site_gate(web_site: DataFrame, new_sites: DataFrame) -> DataFrame:
     """host, sitemap_content of the site each host belongs to (stored site with
     the smallest id, else the site registration would make)."""
@@ -122,11 +131,15 @@ def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_si
     A candidate (trimmed, taken as given) is admitted when its host passes the
     allow-list and resolves, robots.txt of its site lets ``bot`` fetch it,
     its site publishes no sitemap, and no stored page has exactly that URL.
+    The resolved distinct candidates feed three branches and are
+    materialised once.
     """
     cand = candidate_hosts(url_candidate, allow)
-    res = cand.join(dns_latest(dns_answer).filter(F.col("ip").isNotNull()), "host")
-    res = res.select("url", "host", "ip")
-    new_sites = register_new_sites(url_candidate, dns_answer, web_site, robots_response, allow, bot)
+    res = materialize(cand.join(dns_latest(dns_answer).filter(F.col("ip").isNotNull()), "host")
+                      .select("url", "host", "ip"))
+    known = web_site.select(F.lower("domain").alias("host"))
+    new_hosts = res.select("host", "ip").distinct().join(known, "host", "left_anti")
+    new_sites = sites_for_hosts(new_hosts, robots_response, bot)
     gate = _site_gate(web_site, new_sites)
     open_ = res.join(gate, "host", "left").filter(F.col("sitemap_content").isNull()) \
         .join(web_page.select("url"), "url", "left_anti")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.text import WHITESPACE_CLASS
 from ..functions.urls import (URL_GRAMMAR, col_, drop_params, path_params, percent_decode,
                               trim_blanks)
+from ..session import materialize
 from .common import newest_per_key
 
 # Name the crawler announces; only its token before '/' is matched.
@@ -121,6 +122,9 @@ def robots_records(bodies: DataFrame, bot: str = DEFAULT_BOT) -> DataFrame:
     x = (eur.withColumn("new_rec", new_rec.cast("int"))
          .withColumn("last_eu", last_eu)
          .withColumn("rec", F.sum("new_rec").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    # Lines of robots files are few next to the URLs they govern, and four
+    # branches below read them: materialise once.
+    x = materialize(x)
     rules = x.filter((F.col("cls") == "R") & (F.col("last_eu") == "U"))
     agents = x.filter(F.col("cls") == "U").groupBy("domain", "rec").agg(
         F.max(F.col("value") == "*").alias("star"),
@@ -189,18 +193,21 @@ def robots_target(url) -> Column:
 def url_permissions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """url, domain, allowed for (url, domain) rows, given parsed rules.
 
-    Each URL meets only the rule lengths of its domain: target prefixes of
-    those lengths are equi-joined to the first rule per (domain, path).
+    Each URL meets only the distinct rule lengths of its domain: the target
+    prefix of each such length is equi-joined to the first rule per (domain,
+    path), and the earliest matching rule decides. Both joins are outer, so
+    URLs of domains without rules pass through in the same single pass.
     """
-    first = rules.groupBy("domain", "path").agg(F.min(F.struct("pos", "allow")).alias("r"))
+    first = materialize(
+        rules.groupBy("domain", "path").agg(F.min(F.struct("pos", "allow")).alias("r")))
     lens = first.select("domain", F.length("path").alias("len")).distinct()
-    u = urls.withColumn("target", robots_target("url"))
-    cand = (u.join(lens, "domain")
-            .filter(F.length("target") >= F.col("len"))
-            .select("url", "domain", F.expr("left(target, len)").alias("path")))
-    hit = cand.join(first, ["domain", "path"]).groupBy("url").agg(F.min("r").alias("r"))
-    return (urls.join(hit, "url", "left")
-            .select("url", "domain", F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed")))
+    u = urls.select("url", "domain").withColumn("target", robots_target("url"))
+    c = u.join(lens, "domain", "left").select(
+        "url", "domain",
+        F.when(F.length("target") >= F.col("len"), F.expr("left(target, len)")).alias("path"))
+    hit = c.join(first, ["domain", "path"], "left").groupBy("url", "domain").agg(
+        F.min("r").alias("r"))
+    return hit.select("url", "domain", F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"))
 
 
 def candidate_urls_with_netloc(url_candidate: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a crawl job wants on any cluster: adaptive execution (runtime
@@ -73,11 +75,15 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return it read back.
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan (so
-    that an expensive text pipeline runs once) or where a loop would otherwise
-    grow its lineage without bound.
+    that an expensive pipeline runs once) or where a loop would otherwise grow
+    its lineage without bound. Parquet (rather than an RDD checkpoint) keeps
+    the data columnar and gives the optimizer its real size, so later joins
+    can broadcast it when it is small.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
