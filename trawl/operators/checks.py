@@ -136,11 +136,20 @@ def assert_store_healthy(summary: DataFrame, checks: list[str]) -> None:
 
 def enforce_unique_page_urls(web_page: DataFrame) -> DataFrame:
     """id, url, kept: one page per URL (smallest id) as the unique key would keep."""
-    first = (web_page.filter(F.col("url").isNotNull()).groupBy("url")
-             .agg(F.min("id").alias("first_id")))
-    j = web_page.join(first, "url", "left")
-    return j.select("id", "url", (F.col("url").isNull() | (F.col("id") == F.col("first_id")))
-                    .alias("kept"))
+    named = web_page.filter(F.col("url").isNotNull())
+    first = named.groupBy("url").agg(F.min("id").alias("first_id"))
+    kept = named.join(first, "url").select("id", "url", (F.col("id") == F.col("first_id")).alias("kept"))
+    # rows without a URL are always kept and never meet the join (a null key
+    # would put them all in one partition)
+    unnamed = web_page.filter(F.col("url").isNull()).select("id", "url", F.lit(True).alias("kept"))
+    return kept.unionByName(unnamed)
+
+
+def split_unique_pages(web_page: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept page rows, dropped page rows) under the unique-URL rule."""
+    k = enforce_unique_page_urls(web_page).select("id", "kept")
+    j = web_page.join(k, "id")
+    return j.filter("kept").drop("kept"), j.filter(~F.col("kept")).drop("kept")
 
 
 def verify_stored_hashes(web_page: DataFrame) -> DataFrame:

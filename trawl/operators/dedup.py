@@ -87,7 +87,7 @@ def stored_keeper_excluding_self(pages: DataFrame, registry: DataFrame) -> DataF
 
 
 def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
-                          web_page: DataFrame) -> DataFrame:
+                          web_page: DataFrame, typed: bool = False) -> DataFrame:
     """Page-store updates for the fetched batch.
 
     One row per fetched page_id (newest delivery): page_type_code,
@@ -95,22 +95,40 @@ def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
     get cleaned text and its hash; a page whose hash is held by a stored HTML
     page (not itself) or by a smaller page of the batch becomes DUPLICATE
     (status 200, no content, pointer to the stored page, else to the smallest
-    batch page). Other pages carry no content.
+    batch page). Other pages carry no content. ``typed`` records successful
+    document downloads as BINARY (see ``fetch.classify``).
     """
     latest = latest_fetch(fetched_html, "page_id", "html")
-    cls = classify_fetch_result(fetch_response, fetched_html)
+    cls = classify_fetch_result(fetch_response, fetched_html, typed)
     is_html = F.col("page_type_code") == "HTML"
     text = F.when(is_html, page_text("html"))
     p = latest.join(cls, "page_id").select(
         "page_id", "page_type_code", "http_status_code", text.alias("text"))
     # The text pipeline is the expensive part and feeds two branches: run it once.
     p = materialize(p.withColumn("html_hash", content_hash("text")))
+    return page_updates(p, stored_registry(web_page))
+
+
+def page_updates(p: DataFrame, registry: DataFrame) -> DataFrame:
+    """Page-store updates from classified pages with text and hash.
+
+    ``p`` holds page_id, page_type_code, http_status_code, text, html_hash
+    (text and hash for HTML rows). The keeper of a hash is the smallest stored
+    HTML page other than the page itself, else the smallest HTML page of ``p``.
+    """
+    is_html = F.col("page_type_code") == "HTML"
     html_pages = p.filter(is_html).select("page_id", "html_hash")
     batch_min = html_pages.groupBy("html_hash").agg(F.min("page_id").alias("batch_min"))
-    stored = stored_keeper_excluding_self(html_pages, stored_registry(web_page))
+    stored = stored_keeper_excluding_self(html_pages, registry)
     keeper = F.coalesce("stored_keeper", "batch_min")
-    j = (p.join(batch_min, "html_hash", "left").join(stored, "page_id", "left")
-         .withColumn("keeper", F.when(is_html, keeper)))
+    # Only HTML rows carry a hash; joining the others on a null hash would send
+    # them all to one partition, so they bypass the hash joins.
+    hj = (p.filter(is_html).join(batch_min, "html_hash", "left").join(stored, "page_id", "left")
+          .withColumn("keeper", keeper))
+    rest = p.filter(~is_html | F.col("page_type_code").isNull()).select(
+        *p.columns, *[F.lit(None).cast("bigint").alias(c)
+                      for c in ("batch_min", "stored_keeper", "keeper")])
+    j = hj.unionByName(rest)
     dup = is_html & (F.col("keeper") != F.col("page_id"))
     keep = is_html & ~dup
     return j.select(

@@ -116,3 +116,28 @@ def approx_distinct_urls_per_host(url_candidate: DataFrame, lg_nom_entries: int
     c = c.select("canonical", url_host("canonical").alias("host"))
     g = c.groupBy("host").agg(F.theta_sketch_agg("canonical", lg_nom_entries).alias("s"))
     return g.select("host", F.theta_sketch_estimate("s").cast("double").alias("approx_urls"))
+
+
+def frontier_drain_estimate(web_page: DataFrame, web_site: DataFrame, web_server: DataFrame,
+                            as_of="2026-03-16 00:00:00") -> DataFrame:
+    """server_id, waiting, eligible_now, locked, min_delay, max_delay, drain_seconds.
+
+    A capacity view of each server's queue: how many FRONTIER pages wait, how
+    many could be taken at ``as_of``, and the seconds a polite crawl needs to
+    take them all one per round, with each take waiting more than its site's
+    delay (one-second rounds): the sum of (delay + 1) over the waiting pages.
+    Null drain_seconds means some waiting page has no delay or the server is
+    locked, so the queue cannot drain.
+    """
+    from .frontier import eligible_now, frontier_with_servers
+
+    f = frontier_with_servers(web_page, web_site, web_server)
+    return f.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("waiting"),
+        F.count_if(eligible_now(as_of)).alias("eligible_now"),
+        F.max(F.coalesce(F.col("lock"), F.lit(True))).alias("locked"),
+        F.min("delay").alias("min_delay"),
+        F.max("delay").alias("max_delay"),
+        F.when((F.count_if(F.col("delay").isNull()) == 0)
+               & ~F.max(F.coalesce(F.col("lock"), F.lit(True))),
+               F.sum(F.col("delay").cast("long") + 1)).alias("drain_seconds"))

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.urls import strip_host_mask
-from ..operators import admission, dedup, frontier, links
+from ..operators import admission, dedup, fetch, frontier, images, links
 from ..session import checkpoint_dir, materialize
-from ..sources.snapshots import read_latest, write_snapshot
+from ..sources.snapshots import append_rows, read_latest, write_snapshot
 from ..sources.tables import CrawlStore
 
 DEFAULT_AS_OF = frontier.DEFAULT_AS_OF
@@ -81,6 +81,8 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
            ("http_status_code", "int"), ("accessed_time", "timestamp_ntz")]])
     rows = _next_ids(rows, page)
     state.write("web_page", page.unionByName(rows.select(page.columns)))
+    # robots.txt of new sites is fetched outside Spark; list what to fetch
+    append_rows(admission.robots_urls_for_new_sites(new_sites), f"{state.store}/robots_to_fetch")
     return {"web_server": new_srv, "web_site": new_sites, "web_page": rows}
 
 
@@ -121,11 +123,13 @@ def crawl_start(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                     max_rounds: int = 3, idle_rounds: int = 1, as_of=DEFAULT_AS_OF,
-                    allow=None) -> DataFrame:
+                    allow=None, typed: bool = False) -> DataFrame:
     """Run the crawl loop: select a batch, take the fetch layer's results for
     it, process them (classify, clean, hash, de-duplicate, update the page
-    store), discover links and admit them, repeat until no page has been
-    eligible for ``idle_rounds`` rounds (or ``max_rounds`` is reached).
+    store), record link edges and images, discover links and admit them,
+    repeat until no page has been eligible for ``idle_rounds`` rounds (or
+    ``max_rounds`` is reached). With ``typed``, document downloads become
+    BINARY pages with a page_data row.
 
     Returns the final page snapshot.
     """
@@ -145,8 +149,18 @@ def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None =
         claimed = page.filter(F.col("page_type_code") == "PROCESSING").select(
             F.col("id").alias("page_id"))
         got = fetched.join(claimed, "page_id", "left_semi")
-        upd = dedup.process_fetched_pages(got, responses.join(claimed, "page_id", "left_semi"), page)
+        resp = responses.join(claimed, "page_id", "left_semi")
+        upd = dedup.process_fetched_pages(got, resp, page, typed)
         page = state.write("web_page", dedup.apply_page_updates(page, upd, ts))
+        if typed:
+            docs = fetch.page_data_rows(fetch.binary_page_records(resp, got))
+            append_rows(docs, f"{state.store}/page_data")
+        edges = links.link_edges_resolve(got, page, state.table("web_link"))
+        state.write("web_link", state.table("web_link").unionByName(edges))
+        imgs = images.image_rows(images.extract_page_images(got), ts)
+        img_store = state.table("web_image")
+        imgs = _next_ids(imgs, img_store)
+        state.write("web_image", img_store.unionByName(imgs.select(img_store.columns)))
         found = links.extract_page_links(got).join(
             got.groupBy("page_id").agg(F.max("fetched_at").alias("found_at")), "page_id")
         cands = found.select("url", F.lit("link").alias("origin"),

@@ -394,3 +394,7 @@ def approx_content_length_quantiles(spark, data_dir):
 
 def approx_distinct_urls_per_host(spark, data_dir):
     return reports.approx_distinct_urls_per_host(_s(spark, data_dir).url_candidate)
+
+
+def frontier_drain_estimate(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return reports.frontier_drain_estimate(*_fss(spark, data_dir), as_of=as_of)
