@@ -7,32 +7,33 @@ from pyspark.sql import functions as F
 
 from ..functions.text import (body_text, clean_text, collapse_newlines, content_hash,
                               drop_invalid_utf8_bytes)
-from .common import latest_fetch
+from .common import newest_delivery
 
 
 def page_body_text(fetched_html: DataFrame) -> DataFrame:
     """page_id, body_text: visible body text of each page, before cleaning."""
-    return latest_fetch(fetched_html, "page_id", "html").select(
-        "page_id", body_text("html").alias("body_text"))
+    return newest_delivery(fetched_html, {"body_text": body_text("html")})
 
 
 def clean_page_text(fetched_html: DataFrame) -> DataFrame:
     """page_id, text: the body text as the store keeps it."""
-    return latest_fetch(fetched_html, "page_id", "html").select(
-        "page_id", clean_text(body_text("html")).alias("text"))
+    return newest_delivery(fetched_html, {"text": clean_text(body_text("html"))})
 
 
 def collapse_page_newlines(fetched_html: DataFrame) -> DataFrame:
     """page_id, text: body text with runs of blank lines collapsed."""
-    return latest_fetch(fetched_html, "page_id", "html").select(
-        "page_id", collapse_newlines(body_text("html")).alias("text"))
+    return newest_delivery(fetched_html, {"text": collapse_newlines(body_text("html"))})
 
 
 def page_hashes(fetched_html: DataFrame) -> DataFrame:
-    """page_id, html_hash, n_chars of the cleaned text of each page."""
-    t = clean_page_text(fetched_html)
-    return t.select("page_id", content_hash("text").alias("html_hash"),
-                    F.length("text").cast("int").alias("n_chars"))
+    """page_id, html_hash, n_chars of the cleaned text of each page.
+
+    Text is hashed where the page source lies; only (page_id, hash, length)
+    rows are shuffled.
+    """
+    t = fetched_html.withColumn("__t", clean_text(body_text("html")))
+    return newest_delivery(t, {"html_hash": content_hash("__t"),
+                               "n_chars": F.length("__t").cast("int")})
 
 
 def valid_utf8_html(fetched_html: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import content_hash, page_text
 from ..session import materialize
-from .common import latest_fetch
+from .common import newest_delivery
 from .content import page_hashes
 from .fetch import classify_fetch_result
 
@@ -98,12 +98,11 @@ def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
     batch page). Other pages carry no content. ``typed`` records successful
     document downloads as BINARY (see ``fetch.classify``).
     """
-    latest = latest_fetch(fetched_html, "page_id", "html")
+    latest = newest_delivery(fetched_html, {"text": page_text("html")})
     cls = classify_fetch_result(fetch_response, fetched_html, typed)
     is_html = F.col("page_type_code") == "HTML"
-    text = F.when(is_html, page_text("html"))
     p = latest.join(cls, "page_id").select(
-        "page_id", "page_type_code", "http_status_code", text.alias("text"))
+        "page_id", "page_type_code", "http_status_code", F.when(is_html, F.col("text")).alias("text"))
     # The text pipeline is the expensive part and feeds two branches: run it once.
     p = materialize(p.withColumn("html_hash", content_hash("text")))
     return page_updates(p, stored_registry(web_page))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.html import image_filename, image_type, img_srcs
-from .common import latest_fetch
+from .common import newest_delivery
 
 MAX_FILENAME = 255
 MAX_CONTENT_TYPE = 50
@@ -14,8 +14,8 @@ MAX_CONTENT_TYPE = 50
 
 def extract_image_srcs(fetched_html: DataFrame) -> DataFrame:
     """page_id, src: distinct ``<img src>`` values per page, without ','."""
-    p = latest_fetch(fetched_html, "page_id", "html")
-    return p.select("page_id", F.explode(img_srcs("html")).alias("src"))
+    p = newest_delivery(fetched_html, {"s": img_srcs("html")})
+    return p.select("page_id", F.explode("s").alias("src"))
 
 
 def image_name_and_type(fetched_html: DataFrame) -> DataFrame:
