@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.urls import trim_blanks
+from ..session import materialize
 
 
 def latest_fetch(fetched_html: DataFrame, *cols: str) -> DataFrame:
@@ -29,38 +30,35 @@ def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     (greatest fetched_at, ties: greatest html).
 
     The derived columns (cleaned text, hashes, extracted links, ...) are
-    computed on every delivery where it lies, before any shuffle; only those
-    results and an MD5 of the source travel to the per-page selection, never
-    the page source itself. Deliveries of one page at the very same time with
-    different sources are rare: only for those pages are the competing sources
-    read again (a small semi-join that adaptive execution broadcasts) to find
-    the greatest one.
+    computed on every delivery where it lies, in the one scan of the page
+    sources; only those results and an MD5 of the source travel to the
+    per-page selection, never the source itself. The selected rows are
+    materialised. Deliveries of one page at the very same time with
+    different sources are rare: only when some exist are the competing
+    sources read again (a small semi-join) to find the greatest one.
     """
     key = F.when(F.col("html").isNotNull(), F.md5("html"))
     names = list(derived)
     d = fetched_html.select("page_id", "fetched_at", key.alias("__k"),
                             *[c.alias(n) for n, c in derived.items()])
     w = Window.partitionBy("page_id")
-    top = F.max("fetched_at").over(w)
-    d = d.withColumn("__top", top).filter(F.col("fetched_at") == F.col("__top"))
-    w2 = Window.partitionBy("page_id")
-    d = (d.withColumn("__kmin", F.min("__k").over(w2))
-         .withColumn("__kmax", F.max("__k").over(w2))
-         .withColumn("__knull", F.max(F.col("__k").isNull()).over(w2)))
-    clash = (F.col("__kmin") != F.col("__kmax")) | (F.col("__knull") & F.col("__kmax").isNotNull())
-    d = d.withColumn("__clash", F.coalesce(clash, F.lit(False)))
-    plain = d.filter(~F.col("__clash"))
+    d = d.withColumn("__top", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__top"))
+    clash = ((F.min("__k").over(w) != F.max("__k").over(w))
+             | (F.max(F.col("__k").isNull()).over(w) & F.max("__k").over(w).isNotNull()))
+    d = materialize(d.withColumn("__clash", F.coalesce(clash, F.lit(False))))
     wr = Window.partitionBy("page_id").orderBy(F.col("__k").desc_nulls_last())
-    plain = plain.withColumn("__rn", F.row_number().over(wr)).filter("__rn = 1")
+    plain = (d.filter(~F.col("__clash")).withColumn("__rn", F.row_number().over(wr))
+             .filter("__rn = 1").select("page_id", *names))
     tied = d.filter("__clash")
+    if tied.isEmpty():
+        return plain
     pages = tied.select("page_id", F.col("__top").alias("fetched_at")).distinct()
     best = (fetched_html.join(pages, ["page_id", "fetched_at"], "left_semi")
             .groupBy("page_id").agg(F.max(F.struct(F.col("html").isNotNull(), "html")).alias("b"))
             .select("page_id", F.md5(F.col("b.html")).alias("__win")))
     won = tied.join(best, "page_id").filter(F.col("__k") == F.col("__win"))
     won = won.withColumn("__rn", F.row_number().over(Window.partitionBy("page_id").orderBy("__k")))
-    won = won.filter("__rn = 1")
-    return plain.select("page_id", *names).unionByName(won.select("page_id", *names))
+    return plain.unionByName(won.filter("__rn = 1").select("page_id", *names))
 
 
 def newest_per_key(df: DataFrame, key, order_cols: list, value_cols: list[str],

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import content_hash, page_text
-from ..session import materialize
 from .common import newest_delivery
 from .content import page_hashes
 from .fetch import classify_fetch_result
@@ -50,14 +49,14 @@ def label_duplicates(pages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def exact_duplicate_labels(fetched_html: DataFrame, web_page: DataFrame) -> DataFrame:
     """Label each fetched page as keeper or duplicate of an earlier page."""
-    pages = materialize(page_hashes(fetched_html).select("page_id", "html_hash"))
+    pages = page_hashes(fetched_html).select("page_id", "html_hash")
     return label_duplicates(pages, stored_registry(web_page))
 
 
 def duplicate_lookup_registry(fetched_html: DataFrame, web_page: DataFrame) -> DataFrame:
     """page_id, html_hash, stored_id, n_stored: the stored HTML pages that
     already hold each fetched page's hash."""
-    pages = materialize(page_hashes(fetched_html).select("page_id", "html_hash"))
+    pages = page_hashes(fetched_html).select("page_id", "html_hash")
     reg = _registry_min(stored_registry(web_page), pages)
     return pages.join(reg, "html_hash", "left").select(
         "page_id", "html_hash", F.col("reg_min").alias("stored_id"),
@@ -103,8 +102,9 @@ def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
     is_html = F.col("page_type_code") == "HTML"
     p = latest.join(cls, "page_id").select(
         "page_id", "page_type_code", "http_status_code", F.when(is_html, F.col("text")).alias("text"))
-    # The text pipeline is the expensive part and feeds two branches: run it once.
-    p = materialize(p.withColumn("html_hash", content_hash("text")))
+    # the text comes materialised from the newest-delivery selection, so the
+    # two branches below re-read it instead of re-running the text pipeline
+    p = p.withColumn("html_hash", content_hash("text"))
     return page_updates(p, stored_registry(web_page))
 
 
