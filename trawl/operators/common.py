@@ -25,6 +25,19 @@ def latest_fetch(fetched_html: DataFrame, *cols: str) -> DataFrame:
             .filter(F.col("__rn") == 1).select(*keep))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    splits than there are cores (a small landed file); large inputs, which
+    arrive in many splits, are left alone so their rows are never shuffled."""
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    except Exception:
+        pass
+    return df
+
+
 def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     """page_id + ``derived`` columns, taken from each page's newest delivery
     (greatest fetched_at, ties: greatest html).
@@ -39,8 +52,8 @@ def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     """
     key = F.when(F.col("html").isNotNull(), F.md5("html"))
     names = list(derived)
-    d = fetched_html.select("page_id", "fetched_at", key.alias("__k"),
-                            *[c.alias(n) for n, c in derived.items()])
+    d = spread(fetched_html).select("page_id", "fetched_at", key.alias("__k"),
+                                    *[c.alias(n) for n, c in derived.items()])
     w = Window.partitionBy("page_id")
     d = d.withColumn("__top", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__top"))
     clash = ((F.min("__k").over(w) != F.max("__k").over(w))
