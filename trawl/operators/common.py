@@ -45,15 +45,27 @@ def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     The derived columns (cleaned text, hashes, extracted links, ...) are
     computed on every delivery where it lies, in the one scan of the page
     sources; only those results and an MD5 of the source travel to the
-    per-page selection, never the source itself. The selected rows are
-    materialised. Deliveries of one page at the very same time with
-    different sources are rare: only when some exist are the competing
-    sources read again (a small semi-join) to find the greatest one.
+    per-page selection, never the source itself.
     """
-    key = F.when(F.col("html").isNotNull(), F.md5("html"))
-    names = list(derived)
-    d = spread(fetched_html).select("page_id", "fetched_at", key.alias("__k"),
+    d = spread(fetched_html).select("page_id", "fetched_at", source_key().alias("__k"),
                                     *[c.alias(n) for n, c in derived.items()])
+    return pick_newest(d, list(derived), fetched_html)
+
+
+def source_key() -> F.Column:
+    """MD5 of a delivery's page source (null for a null source)."""
+    return F.when(F.col("html").isNotNull(), F.md5("html"))
+
+
+def pick_newest(d: DataFrame, names: list, sources: DataFrame) -> DataFrame:
+    """From rows (page_id, fetched_at, __k, names...), one per delivery, keep
+    the newest delivery of each page.
+
+    The selected rows are materialised. Deliveries of one page at the very
+    same time with different sources are rare: only when some exist are the
+    competing sources read again from ``sources`` (a small semi-join) to find
+    the greatest one.
+    """
     w = Window.partitionBy("page_id")
     d = d.withColumn("__top", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__top"))
     clash = ((F.min("__k").over(w) != F.max("__k").over(w))
@@ -66,7 +78,7 @@ def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     if tied.isEmpty():
         return plain
     pages = tied.select("page_id", F.col("__top").alias("fetched_at")).distinct()
-    best = (fetched_html.join(pages, ["page_id", "fetched_at"], "left_semi")
+    best = (sources.join(pages, ["page_id", "fetched_at"], "left_semi")
             .groupBy("page_id").agg(F.max(F.struct(F.col("html").isNotNull(), "html")).alias("b"))
             .select("page_id", F.md5(F.col("b.html")).alias("__win")))
     won = tied.join(best, "page_id").filter(F.col("__k") == F.col("__win"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.urls import strip_host_mask
-from ..operators import admission, dedup, fetch, frontier, images, links
+from ..operators import admission, checks, dedup, fetch, frontier, images, links, sitemaps
 from ..session import checkpoint_dir, materialize
 from ..sources.snapshots import append_rows, read_latest, write_snapshot
 from ..sources.tables import CrawlStore
@@ -74,18 +74,42 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
     adm = admission.admit_frontier_pages(candidates, dns, site, robots_response, page, allow)
     site_of = site.select(F.lower("domain").alias("host"), F.col("id")).groupBy("host").agg(
         F.min("id").alias("site_id"))
-    rows = adm.join(site_of, "host", "left").select(
-        "site_id", "page_type_code", "url",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("html_content", "string"), ("html_hash", "string"), ("duplicate_page_id", "bigint"),
-           ("http_status_code", "int"), ("accessed_time", "timestamp_ntz")]])
-    rows = _next_ids(rows, page)
+    rows = _next_ids(_page_rows(adm.join(site_of, "host", "left")), page)
     state.write("web_page", page.unionByName(rows.select(page.columns)))
     # robots.txt of new sites is fetched outside Spark; list what to fetch
     append_rows(admission.robots_urls_for_new_sites(new_sites), f"{state.store}/robots_to_fetch")
     return {"web_server": new_srv, "web_site": new_sites, "web_page": rows}
 
 
+def _page_rows(df: DataFrame) -> DataFrame:
+    """FRONTIER page rows (without ids) from (site_id, url) rows."""
+    return df.select(
+        "site_id", F.lit("FRONTIER").alias("page_type_code"), "url",
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("html_content", "string"), ("html_hash", "string"), ("duplicate_page_id", "bigint"),
+           ("http_status_code", "int"), ("accessed_time", "timestamp_ntz")]])
+
+
+def feed_sitemap_sites(state: StoreState) -> DataFrame:
+    """Sites that publish a sitemap get no link-found pages (the sitemap gate);
+    expand their sitemaps and append the found URLs as FRONTIER pages under
+    the sitemap's site, with no host or robots test. Returns the new rows."""
+    site, page = state.table("web_site"), state.table("web_page")
+    found = sitemaps.expand_sitemaps(site, state.base.sitemap_response, page)
+    rows = _next_ids(_page_rows(found), page)
+    state.write("web_page", page.unionByName(rows.select(page.columns)))
+    return rows
+
+
+def enforce_unique_urls(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Keep one page per URL (smallest id) in a new page snapshot; the other
+    rows go to ``<store>/rejects/web_page``. Returns the kept snapshot."""
+    state = StoreState(spark, data_dir, store_dir)
+    kept, dropped = checks.split_unique_pages(state.table("web_page"))
+    append_rows(dropped, f"{store_dir.rstrip('/')}/rejects/web_page")
+    return state.write("web_page", kept)
+
+
 def run_round(state: StoreState, as_of) -> DataFrame:
     """One worker round: choose the polite batch, claim its pages, stamp servers."""
     page, site, server = state.table("web_page"), state.table("web_site"), state.table("web_server")
@@ -105,14 +129,16 @@ def _store_dir(spark, store_dir):
 
 def crawl_start(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                 rounds: int = 1, as_of=DEFAULT_AS_OF, allow=None) -> DataFrame:
-    """Start or restart a crawl: admit the seed URLs as written, then run
-    ``rounds`` worker rounds one second apart over the stored frontier.
+    """Start or restart a crawl: admit the seed URLs as written, feed sites
+    that publish a sitemap from it, then run ``rounds`` worker rounds one
+    second apart over the stored frontier.
 
     Returns the pages claimed, with page_id, url, site_id, server_id, round.
     """
     state = StoreState(spark, data_dir, _store_dir(spark, store_dir))
     seeds = state.base.url_candidate.filter(F.col("origin") == "seed")
     admit_into_store(state, seeds, allow)
+    feed_sitemap_sites(state)
     out = None
     for k in range(rounds):
         ts = _at(as_of, k)
