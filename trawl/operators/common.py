@@ -9,22 +9,6 @@ from ..functions.urls import trim_blanks
 from ..session import materialize
 
 
-def latest_fetch(fetched_html: DataFrame, *cols: str) -> DataFrame:
-    """One row per page_id: the newest delivery (greatest fetched_at, ties:
-    greatest html).
-
-    A ``row_number() = 1`` filter lets Spark keep only the best row per page in
-    each map task before the shuffle (window group limit), so a page delivered
-    many times costs one row of shuffle per task. The result is hash
-    partitioned by page_id, which the per-page joins downstream reuse.
-    """
-    w = Window.partitionBy("page_id").orderBy(F.col("fetched_at").desc(),
-                                              F.col("html").desc_nulls_last())
-    keep = list(cols) or ["page_id", "url", "html", "fetched_at"]
-    return (fetched_html.withColumn("__rn", F.row_number().over(w))
-            .filter(F.col("__rn") == 1).select(*keep))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it arrives in fewer
     splits than there are cores (a small landed file); large inputs, which
