@@ -31,9 +31,10 @@ def page_hashes(fetched_html: DataFrame) -> DataFrame:
     Text is hashed where the page source lies; only (page_id, hash, length)
     rows are shuffled.
     """
-    t = fetched_html.withColumn("__t", clean_text(body_text("html")))
-    return newest_delivery(t, {"html_hash": content_hash("__t"),
-                               "n_chars": F.length("__t").cast("int")})
+    text = clean_text(body_text("html"))
+    # one projection: the shared text expression is evaluated once per row
+    return newest_delivery(fetched_html, {"html_hash": content_hash(text),
+                                          "n_chars": F.length(text).cast("int")})
 
 
 def valid_utf8_html(fetched_html: DataFrame) -> DataFrame:
