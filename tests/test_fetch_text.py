@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trawl.functions import text as X
 from trawl.operators import fetch
+from trawl.operators.content import valid_utf8_html
 
 T0 = dt.datetime(2026, 3, 2)
 FR = "page_id bigint, seq int, status_code int, content_type string, received_at timestamp_ntz"
@@ -71,3 +72,14 @@ def test_whitespace_and_hash(spark):
     assert _one(spark, X.clean_text, " a  b\n\tc\u3000 ") == "a b c"
     assert _one(spark, X.content_hash, "") == X.EMPTY_MD5
     assert _one(spark, X.content_hash, "é") == hashlib.md5("é".encode("utf-8")).hexdigest()
+
+
+def test_invalid_utf8_bytes_are_dropped(spark):
+    # made-up page sources holding byte sequences that are not UTF-8
+    raw = [b"<p>caf\xc3\xa9</p>", b"ok \xff\xfe bytes", b"cut \xe2\x82", None, b"\xed\xa0\x80x"]
+    df = spark.createDataFrame([(i, r, T0) for i, r in enumerate(raw)],
+                               "page_id bigint, b binary, fetched_at timestamp_ntz") \
+        .withColumn("html", F.col("b").cast("string")).drop("b")
+    got = {r.page_id: r.html for r in valid_utf8_html(df).collect()}
+    want = {i: (None if r is None else r.decode("utf-8", "ignore")) for i, r in enumerate(raw)}
+    assert got == want

@@ -10,13 +10,12 @@ share of the frontier does not land in one task.
 
 from __future__ import annotations
 
-import sys
-
 import datetime as _dt
+import sys
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -141,3 +141,24 @@ def frontier_drain_estimate(web_page: DataFrame, web_site: DataFrame, web_server
         F.when((F.count_if(F.col("delay").isNull()) == 0)
                & ~F.max(F.coalesce(F.col("lock"), F.lit(True))),
                F.sum(F.col("delay").cast("long") + 1)).alias("drain_seconds"))
+
+
+def duplicate_share_by_site(updates: DataFrame, web_page: DataFrame) -> DataFrame:
+    """site_id, pages, duplicates, duplicate_share, top_keeper_id, top_keeper_pages.
+
+    Over page-store updates of a fetched batch: per site, how many processed
+    pages were labelled DUPLICATE, and the keeper page most of them point to
+    (ties: smallest id), which spots template or error pages served as
+    content. Sites come from the page store (null when the page is unknown).
+    """
+    u = updates.join(web_page.select(F.col("id").alias("page_id"), "site_id"), "page_id", "left")
+    dup = F.col("page_type_code") == "DUPLICATE"
+    per_site = u.groupBy("site_id").agg(F.count(F.lit(1)).alias("pages"),
+                                        F.count_if(dup).alias("duplicates"))
+    keep = (u.filter(dup).groupBy("site_id", "duplicate_page_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("site_id").agg(F.max(F.struct(
+                F.col("n"), (-F.col("duplicate_page_id")).alias("neg_id"))).alias("t")))
+    return per_site.join(keep, "site_id", "left").select(
+        "site_id", "pages", "duplicates",
+        (F.col("duplicates") / F.col("pages")).alias("duplicate_share"),
+        (-F.col("t.neg_id")).alias("top_keeper_id"), F.col("t.n").alias("top_keeper_pages"))

@@ -191,7 +191,8 @@ def robots_target(url) -> Column:
 
 
 def url_permissions(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """url, domain, allowed for (url, domain) rows, given parsed rules.
+    """url, domain, allowed, rule_pos for (url, domain) rows, given parsed rules
+    (rule_pos: line of the deciding rule, null when no rule matched).
 
     Each URL meets only the distinct rule lengths of its domain: the target
     prefix of each such length is equi-joined to the first rule per (domain,
@@ -207,7 +208,8 @@ def url_permissions(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.when(F.length("target") >= F.col("len"), F.expr("left(target, len)")).alias("path"))
     hit = c.join(first, ["domain", "path"], "left").groupBy("url", "domain").agg(
         F.min("r").alias("r"))
-    return hit.select("url", "domain", F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"))
+    return hit.select("url", "domain", F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"),
+                      F.col("r.pos").alias("rule_pos"))
 
 
 def candidate_urls_with_netloc(url_candidate: DataFrame) -> DataFrame:
@@ -222,7 +224,7 @@ def robots_url_permission(url_candidate: DataFrame, web_site: DataFrame,
     """url, domain, allowed for every distinct candidate URL with a netloc."""
     bodies = site_robots_bodies(web_site, robots_response)
     return url_permissions(candidate_urls_with_netloc(url_candidate),
-                           parse_robots_rules(bodies, bot))
+                           parse_robots_rules(bodies, bot)).drop("rule_pos")
 
 
 def robots_txt_urls(url_candidate: DataFrame, dns_answer: DataFrame,
@@ -239,3 +241,20 @@ def robots_txt_urls(url_candidate: DataFrame, dns_answer: DataFrame,
     return (sh.join(ok, "host", "left_semi").join(known, "host", "left_anti")
             .select("scheme", "host",
                     F.concat("scheme", F.lit("://"), "host", F.lit("/robots.txt")).alias("robots_url")))
+
+
+def robots_rule_coverage(web_page: DataFrame, web_site: DataFrame, robots_response: DataFrame,
+                         bot: str = DEFAULT_BOT) -> DataFrame:
+    """domain, pos, allow, path, decided_urls: for every rule that applies to
+    ``bot``, how many stored FRONTIER URLs of its domain it decides (as the
+    first matching rule). Rules deciding nothing appear with 0, so a rule that
+    blocks most of a site, or one that never fires, stands out."""
+    rules = parse_robots_rules(site_robots_bodies(web_site, robots_response), bot)
+    urls = (web_page.filter(F.col("page_type_code") == "FRONTIER")
+            .select(trim_blanks("url").alias("url")).distinct()
+            .select("url", F.lower(F.regexp_extract("url", URL_GRAMMAR, 3)).alias("domain"))
+            .filter(F.col("domain") != ""))
+    dec = url_permissions(urls, rules).filter(F.col("rule_pos").isNotNull()) \
+        .groupBy("domain", F.col("rule_pos").alias("pos")).agg(F.count(F.lit(1)).alias("decided_urls"))
+    return rules.join(dec, ["domain", "pos"], "left").select(
+        "domain", "pos", "allow", "path", F.coalesce("decided_urls", F.lit(0)).alias("decided_urls"))

@@ -398,3 +398,14 @@ def approx_distinct_urls_per_host(spark, data_dir):
 
 def frontier_drain_estimate(spark, data_dir, as_of=DEFAULT_AS_OF):
     return reports.frontier_drain_estimate(*_fss(spark, data_dir), as_of=as_of)
+
+
+def robots_rule_coverage(spark, data_dir, bot=robots.DEFAULT_BOT):
+    s = _s(spark, data_dir)
+    return robots.robots_rule_coverage(s.web_page, s.web_site, s.robots_response, bot)
+
+
+def duplicate_share_by_site(spark, data_dir):
+    s = _s(spark, data_dir)
+    upd = dedup.process_fetched_pages(s.fetched_html, s.fetch_response, s.web_page)
+    return reports.duplicate_share_by_site(upd, s.web_page)
