@@ -144,9 +144,10 @@ def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_si
     open_ = res.join(gate, "host", "left").filter(F.col("sitemap_content").isNull()) \
         .join(web_page.select("url"), "url", "left_anti")
     rules = parse_robots_rules(site_robots_bodies(web_site, robots_response), bot)
-    perm = url_permissions(open_.select("url", F.col("host").alias("domain")), rules)
-    return (open_.join(perm.filter("allowed").select("url"), "url", "left_semi")
-            .select("url", "host", "ip", F.lit("FRONTIER").alias("page_type_code")))
+    perm = url_permissions(open_.select("url", F.col("host").alias("domain"), "ip"), rules,
+                           carry=("ip",))
+    return perm.filter("allowed").select("url", F.col("domain").alias("host"), "ip",
+                                         F.lit("FRONTIER").alias("page_type_code"))
 
 
 def robots_urls_for_new_sites(new_sites: DataFrame, scheme: str = "https") -> DataFrame:

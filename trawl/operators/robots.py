@@ -190,7 +190,7 @@ def robots_target(url) -> Column:
     return F.when(t == "", F.lit("/")).otherwise(t)
 
 
-def url_permissions(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def url_permissions(urls: DataFrame, rules: DataFrame, carry: tuple = ()) -> DataFrame:
     """url, domain, allowed, rule_pos for (url, domain) rows, given parsed rules
     (rule_pos: line of the deciding rule, null when no rule matched).
 
@@ -198,17 +198,19 @@ def url_permissions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     prefix of each such length is equi-joined to the first rule per (domain,
     path), and the earliest matching rule decides. Both joins are outer, so
     URLs of domains without rules pass through in the same single pass.
+    ``carry`` columns (functions of the URL) ride along unchanged.
     """
     first = materialize(
         rules.groupBy("domain", "path").agg(F.min(F.struct("pos", "allow")).alias("r")))
     lens = first.select("domain", F.length("path").alias("len")).distinct()
-    u = urls.select("url", "domain").withColumn("target", robots_target("url"))
+    u = urls.select("url", "domain", *carry).withColumn("target", robots_target("url"))
     c = u.join(lens, "domain", "left").select(
-        "url", "domain",
+        "url", "domain", *carry,
         F.when(F.length("target") >= F.col("len"), F.expr("left(target, len)")).alias("path"))
-    hit = c.join(first, ["domain", "path"], "left").groupBy("url", "domain").agg(
+    hit = c.join(first, ["domain", "path"], "left").groupBy("url", "domain", *carry).agg(
         F.min("r").alias("r"))
-    return hit.select("url", "domain", F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"),
+    return hit.select("url", "domain", *carry,
+                      F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"),
                       F.col("r.pos").alias("rule_pos"))
 
 
