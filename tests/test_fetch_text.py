@@ -19,6 +19,7 @@ def _fr(spark, rows):
 
 
 def test_final_response_chains(spark):
+    # made-up request chains, one per case
     rows = [
         (1, 0, 301, None), (1, 1, 200, "text/html"), (1, 2, 200, "text/css"),   # redirect then 200
         (2, 0, None, None), (2, 1, None, None),                                  # all unanswered
@@ -52,6 +53,7 @@ def _one(spark, col, value):
 
 
 def test_body_text_rules(spark):
+    # a made-up page exercising each text rule
     html = ("<html><head><title>T</title></head><body class=x>A<!-- c --><script>s()</script>"
             "<p>B&nbsp;C</p><b>D</b> &lt;i&gt; &amp;lt; <style>x{}</style><noscript>n</noscript>"
             "<pre>E</pre></body></html>")

@@ -65,6 +65,7 @@ def test_expand_sitemaps_equals_recursive_walk(spark, request, which):
 
 
 def test_sitemap_cycle_ends(spark):
+    # made-up sitemap documents: an index listing itself, a failed child
     site = spark.createDataFrame([(1, ["https://a/sitemap.xml", "https://a/map.xml"])],
                                  "id bigint, sitemap_content array<string>")
     ts = "2026-03-02 00:00:00"
