@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from urllib.parse import unquote, urlsplit
 
 from trawl.operators import dedup, reports, robots
+from trawl.operators.checks import page_state_transitions
 from trawl.sources.tables import CrawlStore
 
 
@@ -49,3 +50,17 @@ def test_duplicate_share_by_site(spark, sf001):
             assert (g.top_keeper_id, g.top_keeper_pages) == top
         else:
             assert g.top_keeper_id is None
+
+
+def test_page_state_transitions(spark):
+    before = spark.createDataFrame(
+        [(1, "FRONTIER"), (2, "PROCESSING"), (3, "PROCESSING"), (4, "HTML"), (5, None), (6, "HTML")],
+        "id bigint, page_type_code string")
+    after = spark.createDataFrame(
+        [(1, "PROCESSING"), (2, None), (3, "DUPLICATE"), (4, "FRONTIER"), (5, "HTML"), (6, "HTML")],
+        "id bigint, page_type_code string")
+    got = {r.id: (r.from_type, r.to_type, r.allowed)
+           for r in page_state_transitions(before, after).collect()}
+    assert got == {1: ("FRONTIER", "PROCESSING", True), 2: ("PROCESSING", None, True),
+                   3: ("PROCESSING", "DUPLICATE", True), 4: ("HTML", "FRONTIER", False),
+                   5: (None, "HTML", False)}

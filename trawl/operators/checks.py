@@ -181,3 +181,24 @@ def site_dns_drift(web_site: DataFrame, web_server: DataFrame, dns_answer: DataF
     j = s.withColumn("dkey", F.lower("domain")).join(d, "dkey")
     return j.filter(F.col("dns").isNotNull() & (F.col("dns") != F.col("stored"))).select(
         "site_id", "domain", "stored", "dns")
+
+
+# Page type changes a crawl makes: claim, then the outcome of the fetch
+# (None = fetch failed).
+ALLOWED_TRANSITIONS = [("FRONTIER", "PROCESSING"), ("PROCESSING", "HTML"),
+                       ("PROCESSING", "DUPLICATE"), ("PROCESSING", "BINARY"),
+                       ("PROCESSING", None)]
+
+
+def page_state_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """id, from_type, to_type, allowed for page rows whose page_type_code
+    differs between two page snapshots (null counts as a state), with allowed
+    telling whether the change is one the crawl makes."""
+    a = before.select("id", F.col("page_type_code").alias("from_type"))
+    b = after.select("id", F.col("page_type_code").alias("to_type"))
+    j = a.join(b, "id").filter(~F.col("from_type").eqNullSafe(F.col("to_type")))
+    ok = F.lit(False)
+    for f, t in ALLOWED_TRANSITIONS:
+        to_ok = F.col("to_type").isNull() if t is None else (F.col("to_type") == t)
+        ok = ok | ((F.col("from_type") == f) & to_ok)
+    return j.select("id", "from_type", "to_type", F.coalesce(ok, F.lit(False)).alias("allowed"))

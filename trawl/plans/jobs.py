@@ -409,3 +409,11 @@ def duplicate_share_by_site(spark, data_dir):
     s = _s(spark, data_dir)
     upd = dedup.process_fetched_pages(s.fetched_html, s.fetch_response, s.web_page)
     return reports.duplicate_share_by_site(upd, s.web_page)
+
+
+def page_update_transitions(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Type changes the fetched batch's page updates would make to the store."""
+    s = _s(spark, data_dir)
+    upd = dedup.process_fetched_pages(s.fetched_html, s.fetch_response, s.web_page)
+    after = dedup.apply_page_updates(s.web_page, upd, as_of)
+    return checks.page_state_transitions(s.web_page, after)
