@@ -45,29 +45,34 @@ def pick_newest(d: DataFrame, names: list, sources: DataFrame) -> DataFrame:
     """From rows (page_id, fetched_at, __k, names...), one per delivery, keep
     the newest delivery of each page.
 
-    The selected rows are materialised. Deliveries of one page at the very
+    Aggregates only (each combines partially before its shuffle), so a page
+    delivered a great many times -- one group of copies may be a large share
+    of all rows -- never gathers in one task: the newest time per page, the
+    rows of that time, then per page the spread of source keys and one row.
+    The per-page rows are materialised. Deliveries of one page at the very
     same time with different sources are rare: only when some exist are the
     competing sources read again from ``sources`` (a small semi-join) to find
     the greatest one.
     """
-    w = Window.partitionBy("page_id")
-    d = d.withColumn("__top", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__top"))
-    clash = ((F.min("__k").over(w) != F.max("__k").over(w))
-             | (F.max(F.col("__k").isNull()).over(w) & F.max("__k").over(w).isNotNull()))
-    d = materialize(d.withColumn("__clash", F.coalesce(clash, F.lit(False))))
-    wr = Window.partitionBy("page_id").orderBy(F.col("__k").desc_nulls_last())
-    plain = (d.filter(~F.col("__clash")).withColumn("__rn", F.row_number().over(wr))
-             .filter("__rn = 1").select("page_id", *names))
-    tied = d.filter("__clash")
+    top = d.groupBy("page_id").agg(F.max("fetched_at").alias("__top"))
+    cur = d.join(top, "page_id").filter(F.col("fetched_at") == F.col("__top"))
+    row = F.struct(F.col("__k"), *[F.col(n) for n in names])
+    g = cur.groupBy("page_id", "__top").agg(
+        F.min("__k").alias("__kmin"), F.max("__k").alias("__kmax"),
+        F.max(F.col("__k").isNull()).alias("__knull"), F.max(row).alias("__row"))
+    clash = (F.col("__kmin") != F.col("__kmax")) | (F.col("__knull") & F.col("__kmax").isNotNull())
+    g = materialize(g.withColumn("__clash", F.coalesce(clash, F.lit(False))))
+    plain = g.filter(~F.col("__clash")).select("page_id", *[F.col(f"__row.{n}").alias(n) for n in names])
+    tied = g.filter("__clash").select("page_id", F.col("__top").alias("fetched_at"))
     if tied.isEmpty():
         return plain
-    pages = tied.select("page_id", F.col("__top").alias("fetched_at")).distinct()
-    best = (sources.join(pages, ["page_id", "fetched_at"], "left_semi")
+    best = (sources.join(tied, ["page_id", "fetched_at"], "left_semi")
             .groupBy("page_id").agg(F.max(F.struct(F.col("html").isNotNull(), "html")).alias("b"))
             .select("page_id", F.md5(F.col("b.html")).alias("__win")))
-    won = tied.join(best, "page_id").filter(F.col("__k") == F.col("__win"))
-    won = won.withColumn("__rn", F.row_number().over(Window.partitionBy("page_id").orderBy("__k")))
-    return plain.unionByName(won.filter("__rn = 1").select("page_id", *names))
+    won = (cur.join(tied.select("page_id"), "page_id", "left_semi").join(best, "page_id")
+           .filter(F.col("__k") == F.col("__win"))
+           .groupBy("page_id").agg(F.min(row).alias("__row")))
+    return plain.unionByName(won.select("page_id", *[F.col(f"__row.{n}").alias(n) for n in names]))
 
 
 def newest_per_key(df: DataFrame, key, order_cols: list, value_cols: list[str],

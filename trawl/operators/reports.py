@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import url_host, with_canonical
 
-# Fetches of one server are split into hour buckets for ordering work, so a
-# hot server never becomes one window partition; the gap at each bucket border
-# is taken from the previous non-empty bucket's last visit.
-GAP_BUCKET = "hour"
+# Fetches of one server are split into minute buckets for ordering work, so a
+# hot server never becomes one window partition (politeness keeps a minute of
+# one server to a few dozen fetches); the gap at each bucket border is taken
+# from the previous non-empty bucket's last visit.
+GAP_BUCKET = "minute"
 
 
 def site_crawl_summary(web_page: DataFrame, web_site: DataFrame) -> DataFrame:
