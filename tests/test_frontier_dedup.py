@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from trawl.operators import dedup, frontier
+from trawl.operators.common import newest_delivery
+from trawl.operators.fetch import redirect_hops
 from trawl.sources.tables import CrawlStore
 
 START = "2026-03-16 00:00:00"
@@ -84,3 +86,22 @@ def test_apply_page_updates_overwrites_with_nulls(spark):
     assert out[1].page_type_code is None and out[1].html_content is None and out[1].url == "u1"
     assert out[1].accessed_time == dt.datetime(2026, 3, 16)
     assert out[2].page_type_code == "FRONTIER" and out[2].accessed_time is None
+
+
+def test_hot_group_of_copies(spark):
+    """One page delivered as a mass of identical copies plus a newer delivery:
+    the result is the newer one, and the selection uses no window (so the
+    copies never gather in one task)."""
+    t0, t1 = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3)
+    rows = [(1, "https://h/", "<body>old</body>", t0)] * 3000 + [(1, "https://h/", "<body>new</body>", t1),
+                                                                 (2, "https://h/2", "<body>x</body>", t0)]
+    fh = spark.createDataFrame(rows, "page_id bigint, url string, html string, fetched_at timestamp_ntz")
+    out = newest_delivery(fh, {"h": F.col("html")})
+    assert {r.page_id: r.h for r in out.collect()} == {1: "<body>new</body>", 2: "<body>x</body>"}
+    fr = spark.createDataFrame([(1, 0, 301, None, t0)] * 3000 + [(1, 1, 200, "text/html", t0)],
+                               "page_id bigint, seq int, status_code int, content_type string, "
+                               "received_at timestamp_ntz")
+    hops = redirect_hops(fr)
+    assert [tuple(r) for r in hops.collect()] == [(1, 1, 0, 2)]
+    for df in (out, hops):
+        assert "Window" not in df._jdf.queryExecution().executedPlan().toString()
