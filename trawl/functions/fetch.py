@@ -37,3 +37,4 @@ def mime_class(content_type) -> Column:
 
 def is_redirect(status) -> Column:
     return col_(status).isin(*REDIRECT_STATUSES)
+

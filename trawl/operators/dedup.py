@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.clock import wall_clock
 from ..functions.text import content_hash, page_text
 from .common import newest_delivery
 from .content import page_hashes
@@ -158,7 +159,7 @@ def apply_page_updates(web_page: DataFrame, updates: DataFrame, as_of) -> DataFr
     return j.select(
         "id", "site_id", pick("page_type_code"), "url", pick("html_content"), pick("html_hash"),
         pick("duplicate_page_id"), pick("http_status_code"),
-        F.when(hit, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("accessed_time"))
+        F.when(hit, wall_clock(as_of)).otherwise(F.col("accessed_time"))
         .alias("accessed_time"))
 
 

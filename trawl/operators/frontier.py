@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.clock import wall_clock
+
 DEFAULT_AS_OF = "2026-03-16 00:00:00"
 
 # Python functions of this module run on executors (vectorised UDF / grouped
@@ -27,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _ts(v) -> F.Column:
-    return F.lit(v).cast("timestamp_ntz")
+    return wall_clock(v)
 
 
 def frontier_with_servers(web_page: DataFrame, web_site: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.clock import wall_clock
 from ..functions.html import image_filename, image_type, img_srcs
 from .common import newest_delivery
 
@@ -49,4 +50,4 @@ def image_rows(images: DataFrame, as_of) -> DataFrame:
     """Image store rows (data null, accessed_time = as_of) for discovered images."""
     return images.select("page_id", "filename", "content_type",
                          F.lit(None).cast("binary").alias("data"),
-                         F.lit(as_of).cast("timestamp_ntz").alias("accessed_time"))
+                         wall_clock(as_of).alias("accessed_time"))

@@ -119,8 +119,10 @@ def run_round(state: StoreState, as_of) -> DataFrame:
     return batch
 
 
-def _at(as_of, k: int) -> _dt.datetime:
-    return _dt.datetime.fromisoformat(str(as_of)) + _dt.timedelta(seconds=k)
+def _at(as_of, k: int) -> str:
+    """``as_of`` plus ``k`` seconds, as wall-clock text (no time zone involved)."""
+    t = _dt.datetime.fromisoformat(str(as_of)) + _dt.timedelta(seconds=k)
+    return t.isoformat(sep=" ")
 
 
 def _store_dir(spark, store_dir):
