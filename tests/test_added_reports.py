@@ -3,8 +3,12 @@
 from collections import Counter, defaultdict
 from urllib.parse import unquote, urlsplit
 
+import pytest
+
 from trawl.operators import dedup, reports, robots
-from trawl.operators.checks import page_state_transitions
+from trawl.operators.admission import seeds_from_setting
+from trawl.operators.checks import (StoreCheckFailed, assert_store_healthy, page_state_transitions,
+                                   store_health_summary)
 from trawl.sources.tables import CrawlStore
 
 
@@ -64,3 +68,20 @@ def test_page_state_transitions(spark):
     assert got == {1: ("FRONTIER", "PROCESSING", True), 2: ("PROCESSING", None, True),
                    3: ("PROCESSING", "DUPLICATE", True), 4: ("HTML", "FRONTIER", False),
                    5: (None, "HTML", False)}
+
+
+def test_seed_setting_and_health_gate(spark, sf001):
+    got = sorted(r.url for r in seeds_from_setting(
+        spark, "https://WWW.Example.test/a ,http://x.test:80/./b,, https://x.test/a").collect())
+    assert got == ["http://x.test:80/./b", "https://WWW.Example.test/a", "https://x.test/a"]
+    s = CrawlStore(spark, sf001)
+    summary = store_health_summary(s.web_page, s.web_site, s.web_server, s.web_link, s.web_image)
+    counts = {r.check_name: r.findings for r in summary.collect()}
+    assert len(counts) == 22
+    dirty = [k for k, v in counts.items() if v > 0]
+    clean = [k for k, v in counts.items() if v == 0]
+    if clean:
+        assert_store_healthy(summary, clean)
+    if dirty:
+        with pytest.raises(StoreCheckFailed):
+            assert_store_healthy(summary, dirty[:1])
