@@ -5,7 +5,9 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from trawl.operators import frontier
 from trawl.plans import jobs
 
 NAMES = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -48,3 +50,38 @@ def test_plan_shape(spark, tiny, name):
         assert bad not in names, (name, bad)
     if name not in BOUNDED_GLOBAL_WINDOW:
         assert not any(n.nodeName() == "Window" and n.partitionSpec().isEmpty() for n in nodes), name
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_site_join_is_split(spark):
+    """A site holding a third of the frontier: with sizes scaled down so that
+    its partition counts as skewed, adaptive execution splits the join."""
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        page = spark.range(30000).select(
+            "id", F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("site_id"),
+            F.lit("FRONTIER").alias("page_type_code"),
+            F.concat(F.lit("https://h/"), F.col("id").cast("string")).alias("url"))
+        site = spark.range(1, 600).select("id", (F.col("id") % 50).alias("server_id"), F.lit(2).alias("delay"))
+        server = spark.range(0, 50).select("id", F.lit("2026-03-01 00:00:00").cast("timestamp_ntz")
+                                           .alias("last_visit"), F.lit(False).alias("lock"))
+        df = frontier.frontier_eligible_pages(page, site, server)
+        assert len(df.collect()) == 30000
+        assert "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
