@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trawl.operators import frontier
+from trawl.operators import dedup, frontier
 from trawl.plans import jobs
 
 NAMES = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -85,3 +85,29 @@ def test_hot_site_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_hash_join_is_split(spark):
+    """The hash of empty text held by most pages: keepers are an aggregate
+    joined back, and adaptive execution splits the hot join. (Shuffle sizes
+    are compressed and the hot rows repeat one hash, so the test makes the
+    hot share large enough to stand out in bytes.)"""
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        pages = spark.range(30000).select(
+            F.col("id").alias("page_id"),
+            F.when(F.col("id") % 10 != 0, F.lit("d41d8cd98f00b204e9800998ecf8427e"))
+            .otherwise(F.md5(F.col("id").cast("string"))).alias("html_hash"))
+        registry = spark.range(10**9, 10**9 + 5).select("id", F.md5(F.col("id").cast("string")).alias("html_hash"))
+        out = dedup.label_duplicates(pages, registry)
+        rows = out.collect()
+        assert sum(1 for r in rows if not r.is_duplicate) == 3001
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

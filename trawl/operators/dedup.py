@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import wall_clock
 from ..functions.text import content_hash, page_text
+from ..session import materialize
 from .common import newest_delivery
 from .content import page_hashes
 from .fetch import classify_fetch_result
@@ -38,14 +39,20 @@ def label_duplicates(pages: DataFrame, registry: DataFrame) -> DataFrame:
     """page_id, html_hash, keeper_id, is_duplicate for (page_id, html_hash) rows.
 
     keeper = smallest registry id with the hash, else smallest page_id of
-    ``pages`` with it.
+    ``pages`` with it. The keeper per hash is settled on the small per-hash
+    side first, so the pages meet it in one join on the hash, which adaptive
+    execution can split when one hash is hot.
     """
     batch_min = pages.groupBy("html_hash").agg(F.min("page_id").alias("batch_min"))
     reg = _registry_min(registry, pages)
-    keeper = F.coalesce("reg_min", "batch_min")
-    return (pages.join(batch_min, "html_hash", "left").join(reg, "html_hash", "left")
-            .select("page_id", "html_hash", keeper.alias("keeper_id"),
-                    (keeper != F.col("page_id")).alias("is_duplicate")))
+    # written out: its real size decides broadcast or shuffle, and as a plain
+    # read it can be re-shuffled beside the pages, which lets adaptive
+    # execution split the partition of a hot hash
+    keepers = materialize(batch_min.join(reg, "html_hash", "left").select(
+        "html_hash", F.coalesce("reg_min", "batch_min").alias("keeper_id")))
+    return (pages.join(keepers, "html_hash", "left")
+            .select("page_id", "html_hash", "keeper_id",
+                    (F.col("keeper_id") != F.col("page_id")).alias("is_duplicate")))
 
 
 def exact_duplicate_labels(fetched_html: DataFrame, web_page: DataFrame) -> DataFrame:
@@ -71,19 +78,19 @@ def first_page_per_hash(fetched_html: DataFrame) -> DataFrame:
 
 
 def stored_keeper_excluding_self(pages: DataFrame, registry: DataFrame) -> DataFrame:
-    """page_id, stored_keeper: smallest stored HTML id with the page's hash,
-    other than the page itself."""
+    """html_hash, m1, m2: the smallest stored HTML id with each hash of
+    ``pages`` and, where that page is itself in ``pages``, the next smallest.
+
+    The keeper of page p is m1, or m2 when m1 is p itself. Everything here is
+    per hash (small); pages meet it in a single join on the hash.
+    """
     reg = registry.join(pages.select("html_hash").distinct(), "html_hash", "left_semi")
     m1 = reg.groupBy("html_hash").agg(F.min("id").alias("m1"))
-    p = pages.join(m1, "html_hash", "left")
-    # Second smallest id, needed only where the smallest is the page itself.
-    own = p.filter(F.col("m1") == F.col("page_id")).select("html_hash", "m1").distinct()
+    own = m1.join(pages.select("html_hash", F.col("page_id").alias("m1")), ["html_hash", "m1"],
+                  "left_semi")
     m2 = (reg.join(own, "html_hash").filter(F.col("id") > F.col("m1"))
           .groupBy("html_hash").agg(F.min("id").alias("m2")))
-    return p.join(m2, "html_hash", "left").select(
-        "page_id",
-        F.when(F.col("m1") == F.col("page_id"), F.col("m2")).otherwise(F.col("m1"))
-        .alias("stored_keeper"))
+    return m1.join(m2, "html_hash", "left")
 
 
 def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
@@ -119,15 +126,16 @@ def page_updates(p: DataFrame, registry: DataFrame) -> DataFrame:
     is_html = F.col("page_type_code") == "HTML"
     html_pages = p.filter(is_html).select("page_id", "html_hash")
     batch_min = html_pages.groupBy("html_hash").agg(F.min("page_id").alias("batch_min"))
-    stored = stored_keeper_excluding_self(html_pages, registry)
-    keeper = F.coalesce("stored_keeper", "batch_min")
+    per_hash = materialize(
+        batch_min.join(stored_keeper_excluding_self(html_pages, registry), "html_hash", "left"))
+    stored = F.when(F.col("m1") == F.col("page_id"), F.col("m2")).otherwise(F.col("m1"))
     # Only HTML rows carry a hash; joining the others on a null hash would send
-    # them all to one partition, so they bypass the hash joins.
-    hj = (p.filter(is_html).join(batch_min, "html_hash", "left").join(stored, "page_id", "left")
-          .withColumn("keeper", keeper))
-    rest = p.filter(~is_html | F.col("page_type_code").isNull()).select(
-        *p.columns, *[F.lit(None).cast("bigint").alias(c)
-                      for c in ("batch_min", "stored_keeper", "keeper")])
+    # them all to one partition, so they bypass the hash join.
+    hj = (p.filter(is_html).join(per_hash, "html_hash", "left")
+          .withColumn("keeper", F.coalesce(stored, F.col("batch_min")))
+          .drop("m1", "m2", "batch_min"))
+    rest = p.filter(~is_html | F.col("page_type_code").isNull()).withColumn(
+        "keeper", F.lit(None).cast("bigint"))
     j = hj.unionByName(rest)
     dup = is_html & (F.col("keeper") != F.col("page_id"))
     keep = is_html & ~dup
