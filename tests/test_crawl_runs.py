@@ -1,11 +1,13 @@
 """Composite crawl runs over a snapshot store."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from trawl.plans import crawl
 from trawl.sources.snapshots import latest_snapshot
+from trawl.session import drop_materialized, materialize
 from trawl.sources.tables import CrawlStore
 
 
@@ -33,3 +35,12 @@ def test_work_loop_never_overwrites_and_keeps_ids_unique(spark, sf001):
     assert n >= CrawlStore(spark, sf001).web_page.count()
     snaps = spark.read.parquet(f"{store}/web_page").select("snapshot").distinct().count()
     assert snaps >= 2
+
+
+def test_drop_materialized_removes_only_own_folders(spark):
+    df = materialize(spark.range(5))
+    path = df.inputFiles()[0].split("/part-")[0].replace("file:", "")
+    assert os.path.isdir(path)
+    assert drop_materialized(spark) >= 1
+    assert not os.path.exists(path)
+    assert drop_materialized(spark) == 0

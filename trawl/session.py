@@ -77,6 +77,11 @@ def _is_local(spark: SparkSession) -> bool:
         return False
 
 
+# Folders written by materialize() in this process, so that they (and only
+# they) can be removed when the application is done with them.
+_MADE: list[str] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -89,4 +94,21 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _MADE.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_materialized(spark: SparkSession) -> int:
+    """Remove the folders this process wrote with :func:`materialize`.
+
+    Call it when no DataFrame read from them is used any more (for example at
+    the end of an application); returns how many folders were removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    n = 0
+    while _MADE:
+        p = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        if p.getFileSystem(conf).delete(p, True):
+            n += 1
+    return n
