@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .arrays import BYTE_VALUE, U64, Prefix, dealt, flat, least_in_windows, pack, part_of, unpack
+from .arrays import BYTE_VALUE, U64, Prefix, dealt, flat, least_in_windows, mix, pack, part_of, unpack
 
 SPAN = ("<u4", "<u4", "<u2", "<i8", "<u2", "<u4", "u1")  # anchor, span (two parts), id, mark, start, windows
 FOUND = np.dtype([("start", "<u4"), ("windows", "<u2")])
@@ -128,7 +128,8 @@ def send_spans(units: Units, size: int, before: int, after: int, anchors: Callab
             out += [(p, 1, b) for p, b in dealt(to, parts, doc[s], mark[s].astype(np.uint16), start[s].astype(np.uint32), windows[s].astype(np.uint8))]
         s = np.flatnonzero(~settled)
         out += [(p, 0, b) for p, b in dealt(
-            part_of(anchor[s], parts), parts, (anchor[s] & LOW).astype(np.uint32), (span[s] & LOW).astype(np.uint32),
+            part_of(mix(anchor[s]), parts), parts,  # mixed: anchors are least names, so their high bits are small
+            (anchor[s] & LOW).astype(np.uint32), (span[s] & LOW).astype(np.uint32),
             (span[s] >> U64(48)).astype(np.uint16), doc[s], mark[s].astype(np.uint16), start[s].astype(np.uint32), windows[s].astype(np.uint8))]
         for a in range(0, len(out), 64):
             p, k, b = zip(*out[a: a + 64])
