@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .near_copies import near_copy_groups
 from .substrings import remove_repeated_passages
 from .suffixes import remove_repeated_bytes
 
@@ -25,3 +26,8 @@ def byte_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = remove_repeated_bytes(documents(spark, folder).select("doc_id", "text"))
     return docs.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 4-word shingle sets are at least 85 % alike."""
+    return near_copy_groups(documents(spark, folder), width=4, percent=85)
