@@ -6,9 +6,11 @@ threshold. The sets are compared by parity sketches: a sketch is a row of
 distance of two sketches is at most the size of the sets' symmetric
 difference, and for sets of a size band that link, this has a bound D. Of
 D + 1 blocks, one at least is then equal (pigeonhole), so documents are joined
-on single blocks. Some spare blocks are added, so that blocks with hardly any
-bit set, which unrelated documents share by chance, need not be joined on.
-Candidate pairs are verified on the shingles themselves.
+on single blocks. Spare blocks are added: with S of them, S + 1 blocks are
+equal. So most blocks with few bits, which unrelated documents share by chance
+or by a common passage, need not be joined on, and pairs with fewer equal
+blocks than what remains are no candidates. Candidates are verified on the
+shingles themselves.
 
 A group of thousands of copies is not compared pair by pair. Equal sets count
 as one. Of the rest, each document is compared with the smallest document it
@@ -33,6 +35,7 @@ from .components import connected_components
 ROW_BITS = U64(52)  # a slice's shingles: row number above, 52 hash bits below
 SHINGLE = U64((1 << 52) - 1)
 FLUSH = 4_000_000
+KEYS = ("<u4", "<i8", "<u4", "<u4", "u1")  # key, id, set size, need, own band
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -79,8 +82,11 @@ def size_bands(most: int) -> np.ndarray:
 BANDS = size_bands(1 << 40)
 
 
-def sketch_keys(found: np.ndarray, at: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(row, key) of the sketch blocks to join on."""
+def sketch_keys(found: np.ndarray, at: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(row, key, need, own) of the sketch blocks to join on: need is the
+    number of keys that two linked documents have in common at least (the
+    smaller need of both counts), own whether the band is the row's own. The
+    band in which a pair is judged is the own band of its larger set."""
     size = np.diff(at)
     own = np.searchsorted(BANDS, size)
     last = np.searchsorted(BANDS, size * 100 // percent)
@@ -89,28 +95,33 @@ def sketch_keys(found: np.ndarray, at: np.ndarray, percent: int) -> Iterator[tup
         on = (own + step <= last) & (size > 0)
         band = np.where(on, own + step, 0)
         differ = 2 * BANDS[band] * (100 - percent) // (100 + percent)
-        spare = np.where(differ > 0, (differ + 1) * 3 // 20 + 1, 0)
+        spare = np.where(differ > 0, differ * 7 // 20 + 1, 0)
         blocks = np.where(on, differ + 1 + spare, 0)
         first = np.append(0, np.cumsum(blocks))
         use = on[row]
         r, s = row[use], spread[use]
         cells = np.zeros(first[-1], np.uint64)
         np.bitwise_xor.at(cells, first[r] + part_of(s, blocks[r].astype(np.uint64)).astype(np.int64), U64(1) << (s & U64(63)))
-        which = np.repeat(np.arange(len(size)), blocks)
-        slight = np.bitwise_count(cells) <= 1
-        few = np.bincount(which, slight, len(size)) <= spare  # then an equal block with more bits remains
-        keep = ~(slight & few[which])
+        which, bits = np.repeat(np.arange(len(size)), blocks), np.bitwise_count(cells)
+        # Leave out the blocks with fewest bits, as many as the spare ones allow.
+        limit, left_out = np.full(len(size), -1), np.zeros(len(size), np.int64)
+        for few in range(4):
+            n = np.bincount(which, bits <= few, len(size)).astype(np.int64)
+            limit, left_out = np.where(n <= spare, few, limit), np.where(n <= spare, n, left_out)
+        keep = bits > limit[which]
         block = np.arange(len(cells)) - first[which]
-        yield which[keep], mix(mix(cells + U64(1)) ^ (band[which].astype(np.uint64) << U64(40)) ^ block.astype(np.uint64))[keep]
+        key = mix(mix(cells + U64(1)) ^ (band[which].astype(np.uint64) << U64(40)) ^ block.astype(np.uint64))
+        which = which[keep]
+        yield which, key[keep], (spare + 1 - left_out)[which], np.full(len(which), step == 0)
 
 
 def send_keys(width: int, percent: int, parts: int):
     """Map task: packed (key, id, size) of every block, dealt by key."""
     def flush(have: list) -> Iterator[pa.RecordBatch]:
         if have:
-            key, doc, size = (np.concatenate(x) for x in zip(*have))
+            key, doc, *more = (np.concatenate(x) for x in zip(*have))
             have.clear()
-            for p, b in dealt(part_of(key, parts), parts, (key & U64(0xFFFFFFFF)).astype(np.uint32), doc, size.astype(np.uint32)):
+            for p, b in dealt(part_of(key, parts), parts, (key & U64(0xFFFFFFFF)).astype(np.uint32), doc, *[x.astype(k) for x, k in zip(more, KEYS[2:])]):
                 yield pa.record_batch([pa.array([p], pa.int32()), pa.array([b], pa.binary())], names=["part", "block"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +129,8 @@ def send_keys(width: int, percent: int, parts: int):
         for batch in batches:
             ids = batch.column("__id").to_numpy()
             for a, found, at in shingle_sets(batch.column("__text"), width):
-                for row, key in sketch_keys(found, at, percent):
-                    have.append((key, ids[row + a], np.diff(at)[row]))
+                for row, key, need, own in sketch_keys(found, at, percent):
+                    have.append((key, ids[row + a], np.diff(at)[row], need, own))
                     n += len(key)
                 if n >= FLUSH:
                     yield from flush(have)
@@ -135,16 +146,18 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for p, b in zip(batch.column("part").to_pylist(), batch.column("block").to_pylist()):
             blocks.setdefault(p, []).append(b)
     for p in list(blocks):
-        key, doc, size = unpack(blocks.pop(p), "<u4", "<i8", "<u4")
+        key, doc, size, need, own = unpack(blocks.pop(p), *KEYS)
         order = np.lexsort((doc, key))
-        key, doc, size = key[order], doc[order], size[order]
+        key, doc = key[order], doc[order]
         new = np.append(True, (key[1:] != key[:-1]))
         first, group = np.flatnonzero(new), np.cumsum(new) - 1
         last = np.append(first[1:], len(key)) - 1
         keep = (doc[first] != doc[last])[group] & np.append(True, new[1:] | (doc[1:] != doc[:-1]))
         if keep.any():
-            yield pa.record_batch([pa.array((key[keep].astype(np.int64) | (p << 32))), pa.array(doc[keep]), pa.array(size[keep].astype(np.int64)), pa.array(doc[first][group][keep])],
-                                  names=["key", "doc", "n", "hub"])
+            q = order[keep]
+            yield pa.record_batch([pa.array((key[keep].astype(np.int64) | (p << 32))), pa.array(doc[keep]), pa.array(size[q].astype(np.int64)),
+                                   pa.array(need[q].astype(np.int64)), pa.array(own[q].astype(bool)), pa.array(doc[first][group][keep])],
+                                  names=["key", "doc", "n", "need", "own", "hub"])
 
 
 def stored_sets(width: int):
@@ -190,29 +203,32 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     copies = materialize(known.join(least, ["n", "h1", "h2"]).where("__id > rep").select(F.col("__id").alias("a"), F.col("rep").alias("b")).distinct())
 
     shared = (rows.where("__id is not null").mapInArrow(send_keys(width, percent, parts), "part int, block binary")
-              .repartitionById(parts, "part").mapInArrow(shared_keys, "key long, doc long, n long, hub long"))
+              .repartitionById(parts, "part").mapInArrow(shared_keys, "key long, doc long, n long, need long, own boolean, hub long"))
     shared = materialize(shared.join(copies.select(F.col("a").alias("doc")).distinct(), "doc", "left_anti"))
-    compared = shared.where("doc <> hub").groupBy("doc", "hub").count().groupBy("doc").agg(
-        F.max(F.struct("count", (-F.col("hub")).alias("hub"))).alias("best"))
-    pairs = materialize(compared.select(F.col("doc").alias("a"), (-F.col("best.hub")).alias("b")))
-    sets = materialize(rows.join(shared.select(F.col("doc").alias("__id")).distinct(), "__id", "left_semi")
-                       .mapInArrow(stored_sets(width), "doc long, shingles binary"))
+    # A first guess for each document: the smallest one of its groups that it meets most often.
+    guess = (shared.where("doc <> hub").groupBy("doc", "hub").agg(F.count("*").alias("met"), F.min("need").alias("need"))
+             .where("2 * met >= need").groupBy("doc").agg(F.max(F.struct("met", (-F.col("hub")).alias("hub"))).alias("best")))
+    pairs = materialize(guess.select(F.col("doc").alias("a"), (-F.col("best.hub")).alias("b")))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
+        sets = materialize(rows.join(ids, "__id", "left_semi").mapInArrow(stored_sets(width), "doc long, shingles binary"))
         x = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
         return x.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(linked(percent), "a long, b long")
 
     links = materialize(copies.unionByName(verified(pairs)))
     groups = connected_components(links)
-    # Documents that share a block but no component yet.
+    # Documents that share enough blocks but no component yet.
     member = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "key", "doc", "n", F.coalesce("component", "doc").alias("component"))
+        "key", "doc", "n", "need", "own", F.coalesce("component", "doc").alias("component"))
     mixed = member.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
     open_rows = materialize(member.join(mixed, "key"))
-    left, right = (open_rows.select("key", *[F.col(c).alias(c + s) for c in ("doc", "n", "component")]) for s in "lr")
-    rest = left.join(right, (left.key == right.key) & (F.col("componentl") < F.col("componentr"))
+    left, right = (open_rows.select("key", *[F.col(c).alias(c + s) for c in ("doc", "n", "need", "own", "component")]) for s in "lr")
+    rest = left.join(right, (left.key == right.key) & (F.col("componentl") < F.col("componentr")) & (F.col("ownl") | F.col("ownr"))
                      & (F.col("nl") * 100 >= F.col("nr") * percent) & (F.col("nr") * 100 >= F.col("nl") * percent))
-    rest = rest.select(F.greatest("docl", "docr").alias("a"), F.least("docl", "docr").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    rest = (rest.groupBy(F.greatest("docl", "docr").alias("a"), F.least("docl", "docr").alias("b"))
+            .agg(F.count("*").alias("met"), F.min(F.least("needl", "needr")).alias("need")).where("met >= need").select("a", "b"))
+    rest = materialize(rest.join(pairs, ["a", "b"], "left_anti"))
     more = materialize(verified(rest))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
