@@ -235,3 +235,14 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return (named.select(F.col("__id"), F.col("n").alias("n_shingles"))
             .join(groups.withColumnRenamed("node", "__id"), "__id", "left")
             .select(F.col("__id").alias(id_col), "n_shingles", F.coalesce("component", "__id").alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with the smallest id of each group of :func:`near_copy_groups`
+    alone, and one row of each id. Rows without id or without words stay."""
+    groups = materialize(near_copy_groups(docs, id_col, text_col, width, percent).where(F.col(id_col).isNotNull()))
+    kept = docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), id_col, "left_anti")
+    repeated = groups.groupBy(id_col).count().where("count > 1").select(id_col)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, id_col, "left_anti").unionByName(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))
+    return kept.select(*docs.columns)

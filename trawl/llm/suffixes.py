@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .arrays import BYTE_VALUE, U64, Prefix, flat, mix, pieces
 from .repeats import covered, keyed, repeated_windows, result
@@ -92,3 +93,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = repeated_windows(rows, byte_units(size), size, 0, SEED, least_buckets, "u1",
                              lambda text: refined(text, size))
     return result(docs, found, cut_bytes(size))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", size: int = 50) -> DataFrame:
+    """``docs`` with the text that :func:`remove_repeated_bytes` leaves, less
+    the halves of cut characters, and its length. Null texts stay null."""
+    cut = remove_repeated_bytes(docs, id_col, text_col, size)
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(F.col(text_col))
+    return cut.withColumn(text_col, text).withColumn(length_col, F.length(text_col).cast("long")).select(*docs.columns)
