@@ -1,22 +1,24 @@
 """Groups of documents with nearly the same word shingles.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold. The sets are compared by parity sketches: a sketch is a row of
-64-bit blocks, and every shingle flips one bit of one block. The Hamming
-distance of two sketches is at most the size of the sets' symmetric
-difference, and for sets of a size band that link, this has a bound D. Of
-D + 1 blocks, one at least is then equal (pigeonhole), so documents are joined
-on single blocks. Spare blocks are added: with S of them, S + 1 blocks are
-equal. So most blocks with few bits, which unrelated documents share by chance
-or by a common passage, need not be joined on, and pairs with fewer equal
-blocks than what remains are no candidates. Candidates are verified on the
-shingles themselves.
+threshold. The sets are compared by parity sketches: a sketch is a row of wide
+blocks, and every shingle flips one bit of one block. The Hamming distance of
+two sketches is at most the size of the sets' symmetric difference, and for
+sets of a size band that link, this has a bound D. Of D + 1 blocks, one at
+least is then equal (pigeonhole), so documents are joined on single blocks.
+Spare blocks are added: with S of them, S + 1 blocks are equal. So most blocks
+with few bits, which documents with a common passage share, need not be joined
+on. Candidates are verified on the shingles themselves.
 
 A group of thousands of copies is not compared pair by pair. Equal sets count
-as one. Of the rest, each document is compared with the smallest document it
-shares most blocks with; only documents that share a block and are still in
-different components after that are compared with each other. So no link
-between components is missed, and links within one are not spelled out.
+as one. Of the rest, each document is compared with one document of those it
+shares blocks with: first the smallest, then the one whose blocks most others
+have. Documents that share a block and are still in different components are
+joined once more, on single bits of their sketches: two sets that link lack
+few of each other's bits, so they share one of the rarest that each has, and
+documents that differ from the rest of their group meet only those that differ
+alike. So no link between components is missed, and links within one are not
+spelled out.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -35,7 +37,7 @@ from .components import connected_components
 ROW_BITS = U64(52)  # a slice's shingles: row number above, 52 hash bits below
 SHINGLE = U64((1 << 52) - 1)
 FLUSH = 4_000_000
-KEYS = ("<u4", "<i8", "<u4", "<u4", "u1")  # key, id, set size, need, own band
+KEYS = ("<u4", "<i8", "<u4", "u1")  # key, id, need, own band
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -100,9 +102,10 @@ def sketch_keys(found: np.ndarray, at: np.ndarray, percent: int) -> Iterator[tup
         first = np.append(0, np.cumsum(blocks))
         use = on[row]
         r, s = row[use], spread[use]
-        cells = np.zeros(first[-1], np.uint64)
-        np.bitwise_xor.at(cells, first[r] + part_of(s, blocks[r].astype(np.uint64)).astype(np.int64), U64(1) << (s & U64(63)))
-        which, bits = np.repeat(np.arange(len(size)), blocks), np.bitwise_count(cells)
+        # A block has a bit for each name; it is kept as the XOR of the names whose bits are set.
+        cells, at_cell = np.zeros(first[-1], np.uint64), first[r] + part_of(s, blocks[r].astype(np.uint64)).astype(np.int64)
+        np.bitwise_xor.at(cells, at_cell, mix(s))
+        which, bits = np.repeat(np.arange(len(size)), blocks), np.bincount(at_cell, minlength=len(cells))
         # Leave out the blocks with fewest bits, as many as the spare ones allow.
         limit, left_out = np.full(len(size), -1), np.zeros(len(size), np.int64)
         for few in range(4):
@@ -116,7 +119,7 @@ def sketch_keys(found: np.ndarray, at: np.ndarray, percent: int) -> Iterator[tup
 
 
 def send_keys(width: int, percent: int, parts: int):
-    """Map task: packed (key, id, size) of every block, dealt by key."""
+    """Map task: packed (key, id, need, own) of every block, dealt by key."""
     def flush(have: list) -> Iterator[pa.RecordBatch]:
         if have:
             key, doc, *more = (np.concatenate(x) for x in zip(*have))
@@ -130,7 +133,7 @@ def send_keys(width: int, percent: int, parts: int):
             ids = batch.column("__id").to_numpy()
             for a, found, at in shingle_sets(batch.column("__text"), width):
                 for row, key, need, own in sketch_keys(found, at, percent):
-                    have.append((key, ids[row + a], np.diff(at)[row], need, own))
+                    have.append((key, ids[row + a], need, own))
                     n += len(key)
                 if n >= FLUSH:
                     yield from flush(have)
@@ -140,24 +143,26 @@ def send_keys(width: int, percent: int, parts: int):
 
 
 def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce task: the documents of every key that several have."""
+    """Reduce task: the documents of every key that several have, with the
+    number of them, their smallest need and their smallest id."""
     blocks = {}
     for batch in batches:
         for p, b in zip(batch.column("part").to_pylist(), batch.column("block").to_pylist()):
             blocks.setdefault(p, []).append(b)
     for p in list(blocks):
-        key, doc, size, need, own = unpack(blocks.pop(p), *KEYS)
+        key, doc, need, own = unpack(blocks.pop(p), *KEYS)
         order = np.lexsort((doc, key))
-        key, doc = key[order], doc[order]
+        key, doc, need = key[order], doc[order], need[order]
         new = np.append(True, (key[1:] != key[:-1]))
         first, group = np.flatnonzero(new), np.cumsum(new) - 1
         last = np.append(first[1:], len(key)) - 1
-        keep = (doc[first] != doc[last])[group] & np.append(True, new[1:] | (doc[1:] != doc[:-1]))
+        once = np.append(True, new[1:] | (doc[1:] != doc[:-1]))
+        keep = (doc[first] != doc[last])[group] & once
         if keep.any():
-            q = order[keep]
-            yield pa.record_batch([pa.array((key[keep].astype(np.int64) | (p << 32))), pa.array(doc[keep]), pa.array(size[q].astype(np.int64)),
-                                   pa.array(need[q].astype(np.int64)), pa.array(own[q].astype(bool)), pa.array(doc[first][group][keep])],
-                                  names=["key", "doc", "n", "need", "own", "hub"])
+            g = group[keep]
+            yield pa.record_batch([pa.array((key[keep].astype(np.int64) | (p << 32))), pa.array(doc[keep]), pa.array(np.minimum.reduceat(need, first)[g].astype(np.int64)),
+                                   pa.array(own[order[keep]].astype(bool)), pa.array(np.bincount(group, once)[g].astype(np.int64)), pa.array(doc[first][g])],
+                                  names=["key", "doc", "need", "own", "having", "hub"])
 
 
 def stored_sets(width: int):
@@ -169,6 +174,16 @@ def stored_sets(width: int):
     return run
 
 
+def single_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, n, bit) for every shingle of stored sets."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, 256):
+            part = batch.slice(a, 256)
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column("shingles")]
+            n = np.array([len(x) for x in sets])
+            yield pa.record_batch([pa.array(np.repeat(part.column("doc").to_numpy(), n)), pa.array(np.repeat(n, n)), pa.array(np.concatenate(sets))], names=["doc", "n", "bit"])
+
+
 def linked(percent: int):
     """Keeps the pairs whose sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,6 +198,24 @@ def linked(percent: int):
     return run
 
 
+def rare_bit_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can link by the first bit they share.
+
+    All sets list their bits in one order, the rarest first. What two sets
+    have in common lies at or behind the first common bit in both lists; where
+    too little follows it, they don't link, and so late bits aren't joined on.
+    """
+    bits = materialize(sets.mapInArrow(single_bits, "doc long, n long, bit long"))
+    shared = bits.join(bits.groupBy("bit").agg(F.count("*").alias("having")).where("having > 1"), "bit")
+    own = Window.partitionBy("doc")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("having", "bit")) + 1  # this bit and those behind it
+    early = shared.withColumn("left", left).where(F.col("left") * 100 >= F.col("n") * percent).join(components, "doc")
+    early = materialize(early.select("bit", "doc", "n", "left", "component"))
+    x, y = (early.select("bit", *[F.col(c).alias(c + s) for c in ("doc", "n", "left", "component")]) for s in "xy")
+    enough = F.least("leftx", "lefty") * (100 + percent) >= (F.col("nx") + F.col("ny")) * percent
+    return x.join(y, "bit").where((F.col("docx") > F.col("docy")) & (F.col("componentx") != F.col("componenty")) & enough).select(F.col("docx").alias("a"), F.col("docy").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """(id_col, n_shingles, component_id) for every row of ``docs``.
 
@@ -203,33 +236,44 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     copies = materialize(known.join(least, ["n", "h1", "h2"]).where("__id > rep").select(F.col("__id").alias("a"), F.col("rep").alias("b")).distinct())
 
     shared = (rows.where("__id is not null").mapInArrow(send_keys(width, percent, parts), "part int, block binary")
-              .repartitionById(parts, "part").mapInArrow(shared_keys, "key long, doc long, n long, need long, own boolean, hub long"))
+              .repartitionById(parts, "part").mapInArrow(shared_keys, "key long, doc long, need long, own boolean, having long, hub long"))
     shared = materialize(shared.join(copies.select(F.col("a").alias("doc")).distinct(), "doc", "left_anti"))
-    # A first guess for each document: the smallest one of its groups that it meets most often.
-    guess = (shared.where("doc <> hub").groupBy("doc", "hub").agg(F.count("*").alias("met"), F.min("need").alias("need"))
-             .where("2 * met >= need").groupBy("doc").agg(F.max(F.struct("met", (-F.col("hub")).alias("hub"))).alias("best")))
-    pairs = materialize(guess.select(F.col("doc").alias("a"), (-F.col("best.hub")).alias("b")))
+    # Documents that link have ``need`` keys in common, all of one band.
+    able = shared.groupBy("doc", "own").agg(F.count("*").alias("met"), F.min("need").alias("need")).where("met >= need").select("doc").distinct()
+    sets = materialize(rows.join(able.withColumnRenamed("doc", "__id"), "__id", "left_semi").mapInArrow(stored_sets(width), "doc long, shingles binary"))
+
+    def nearest_hub(met: DataFrame) -> DataFrame:
+        """A guess for each document: the hub that it shares most keys with."""
+        best = (met.where("doc <> hub").groupBy("doc", "hub").agg(F.count("*").alias("met"), F.min("need").alias("need"))
+                .where("2 * met >= need").groupBy("doc").agg(F.max(F.struct("met", (-F.col("hub")).alias("hub"))).alias("best")))
+        return best.select(F.col("doc").alias("a"), (-F.col("best.hub")).alias("b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
-        sets = materialize(rows.join(ids, "__id", "left_semi").mapInArrow(stored_sets(width), "doc long, shingles binary"))
         x = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
-        return x.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(linked(percent), "a long, b long")
+        return materialize(x.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
+                           .select("a", "b", "x", "y").mapInArrow(linked(percent), "a long, b long"))
+
+    def still_open(met: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows of keys that several components have."""
+        member = met.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        mixed = member.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+        return materialize(member.join(mixed, "key"))
 
-    links = materialize(copies.unionByName(verified(pairs)))
+    links = copies.unionByName(verified(nearest_hub(shared)))
     groups = connected_components(links)
-    # Documents that share enough blocks but no component yet.
-    member = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "key", "doc", "n", "need", "own", F.coalesce("component", "doc").alias("component"))
-    mixed = member.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    open_rows = materialize(member.join(mixed, "key"))
-    left, right = (open_rows.select("key", *[F.col(c).alias(c + s) for c in ("doc", "n", "need", "own", "component")]) for s in "lr")
-    rest = left.join(right, (left.key == right.key) & (F.col("componentl") < F.col("componentr")) & (F.col("ownl") | F.col("ownr"))
-                     & (F.col("nl") * 100 >= F.col("nr") * percent) & (F.col("nr") * 100 >= F.col("nl") * percent))
-    rest = (rest.groupBy(F.greatest("docl", "docr").alias("a"), F.least("docl", "docr").alias("b"))
-            .agg(F.count("*").alias("met"), F.min(F.least("needl", "needr")).alias("need")).where("met >= need").select("a", "b"))
-    rest = materialize(rest.join(pairs, ["a", "b"], "left_anti"))
-    more = materialize(verified(rest))
+    met = still_open(shared, groups)
+    met = met.drop("hub").join(met.groupBy("doc").agg(F.sum("having").alias("weight")), "doc")
+    hubs = met.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc")).alias("hub"), "component")).alias("best"))
+    hubs = hubs.select("key", (-F.col("best.hub")).alias("hub"), F.col("best.component").alias("hub_component"))
+    more = verified(nearest_hub(met.join(hubs, "key").where("component <> hub_component")))
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = connected_components(links)
+
+    met = still_open(met.drop("component"), groups)
+    rest = (met.groupBy("doc", "own", "component").agg(F.count("*").alias("met"), F.min("need").alias("need"))
+            .where("met >= need").select("doc", "component").distinct())
+    more = verified(rare_bit_pairs(sets.join(rest, "doc", "left_semi"), rest, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     return (named.select(F.col("__id"), F.col("n").alias("n_shingles"))
