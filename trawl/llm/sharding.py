@@ -49,13 +49,13 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     thousandth of a shard. slot counts a shard's rows from 0 without gaps.
     Equal texts stay in one shard, with the metadata of their smallest id,
     unless they outweigh that tolerance where a border falls. A null text has
-    size 8 and a null checksum; rows without id and repeated rows are placed
+    size 8 and the checksum of no bytes; rows without id and repeated rows are placed
     like any other. The text's length is a dimension as well.
     """
     kind = F.xxhash64(text_col)
     rows = docs.select(
         F.col(id_col).alias("__id"), (F.coalesce(F.octet_length(text_col), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.col(text_col).cast("binary")).alias("text_crc32"), kind.alias("kind"),
+        F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"), kind.alias("kind"),
         *[coordinate(docs, d).alias(f"d{i}") for i, d in enumerate(dimensions)])
     dims = [f"d{i}" for i in range(len(dimensions) + 1)]
     rows = materialize(rows.withColumn(dims[-1], F.least(F.lit(DIGIT - 1), F.floor(F.log2("size") * 64)).cast("long")))
