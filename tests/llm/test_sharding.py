@@ -20,7 +20,7 @@ def test_sizes_slots_and_groups(spark):
     size, slots, places = defaultdict(int), defaultdict(list), defaultdict(set)
     for g in got:
         t = by_id[g.doc_id]
-        assert g.size == len((t or "").encode()) + 8 and g.text_crc32 == (None if t is None else zlib.crc32(t.encode()))
+        assert g.size == len((t or "").encode()) + 8 and g.text_crc32 == zlib.crc32((t or "").encode())
         size[g.shard] += g.size
         slots[g.shard].append(g.slot)
         places[t].add(g.shard)

@@ -76,55 +76,67 @@ def sides(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(1, keepdims=True))
-    x /= x.sum(1, keepdims=True)
-    return x
-
-
 def hidden(m: dict, around: np.ndarray) -> np.ndarray:
-    h = np.ones((len(around), SIZE + 1), np.float32)
-    h[:, :SIZE] = sum(m["vectors"][around[:, k]] * m["places"][k] for k in range(4))
+    """A column for each word: its neighbours' weighted sum, and 1."""
+    h = np.ones((SIZE + 1, len(around)), np.float32)
+    h[:SIZE] = sum(m["vectors"].take(around[:, k], 0) * m["places"][k] for k in range(4)).T
     return h
 
 
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Of each column, in place: with words side by side, numpy adds whole rows."""
+    x -= x.max(0)
+    np.exp(x, out=x)
+    x /= x.sum(0)
+    return x
+
+
 def by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(ids // CLASSES, kind="stable")
-    cuts = np.searchsorted(ids[order] // CLASSES, np.arange(CLASSES + 1))
+    own = (ids // CLASSES).astype(np.uint8)
+    order = np.argsort(own, kind="stable")
+    cuts = np.append(0, np.cumsum(np.bincount(own, minlength=CLASSES)))
     for c in np.flatnonzero(np.diff(cuts)):
-        yield c, order[cuts[c]: cuts[c + 1]]
+        yield int(c), order[cuts[c]: cuts[c + 1]]
 
 
 def log_likelihood(m: dict, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(ids))
-    for a in range(0, len(ids), 1 << 16):
-        own, h = ids[a: a + (1 << 16)], hidden(m, around[a: a + (1 << 16)])
-        p = softmax(h @ m["classes"])[np.arange(len(own)), own // CLASSES]
-        for c, at in by_class(own):
-            p[at] *= softmax(h[at] @ m["inner"][c])[np.arange(len(at)), own[at] % CLASSES]
-        out[a: a + (1 << 16)] = np.log(p + 1e-30)
+    out, near = np.zeros(len(ids)), [m["vectors"] * m["places"][k] for k in range(4)]
+    for c, rows in by_class(ids):
+        both = np.concatenate([m["classes"], m["inner"][c]], axis=1).T.copy()
+        for a in range(0, len(rows), STEP):
+            at = rows[a: a + STEP]
+            h = np.ones((len(at), SIZE + 1), np.float32)
+            h[:, :SIZE] = sum(near[k].take(around[at, k], 0) for k in range(4))
+            x = (both @ h.T).reshape(2, CLASSES, len(at))  # the class, and the word within it
+            x -= x.max(1, keepdims=True)
+            own = x[0, c] + x[1, ids[at] % CLASSES, np.arange(len(at))]
+            np.exp(x, out=x)
+            out[at] = own - np.log(x.sum(1)).sum(0)
     return out
 
 
 def learn(m: dict, ids: np.ndarray, around: np.ndarray) -> None:
     """Gradient steps of STEP masked words each."""
+    rate = np.float32(RATE / STEP * 8)
     for a in range(0, len(ids), STEP):
         own, near = ids[a: a + STEP], around[a: a + STEP]
-        h, rate = hidden(m, near), np.float32(RATE / STEP * 8)
-        miss = softmax(h @ m["classes"])
-        miss[np.arange(len(own)), own // CLASSES] -= 1
-        back = miss @ m["classes"].T
-        m["classes"] -= rate * (h.T @ miss)
+        h = hidden(m, near)
+        miss = softmax(m["classes"].T @ h)
+        miss[own // CLASSES, np.arange(len(own))] -= 1
+        back = m["classes"] @ miss
+        m["classes"] -= rate * (h @ miss.T)
         for c, at in by_class(own):
-            miss = softmax(h[at] @ m["inner"][c])
-            miss[np.arange(len(at)), own[at] % CLASSES] -= 1
-            back[at] += miss @ m["inner"][c].T
-            m["inner"][c] -= rate * (h[at].T @ miss)
-        back = np.clip(back[:, :SIZE], -1, 1)
+            g = h[:, at]
+            miss = softmax(m["inner"][c].T @ g)
+            miss[own[at] % CLASSES, np.arange(len(at))] -= 1
+            back[:, at] += m["inner"][c] @ miss
+            m["inner"][c] -= rate * (g @ miss.T)
+        back = np.clip(back[:SIZE], -1, 1).T
+        change = np.stack([back * m["places"][k] for k in range(4)])
         for k in range(4):
-            vectors = m["vectors"][near[:, k]]
-            np.subtract.at(m["vectors"], near[:, k], rate * back * m["places"][k])
-            m["places"][k] -= rate * 0.1 * (back * vectors).sum(0)
+            m["places"][k] -= rate * 0.1 * (back * m["vectors"].take(near[:, k], 0)).sum(0)
+        cells = near.T[:, :, None] * SIZE + np.arange(SIZE)
+        m["vectors"] -= rate * np.bincount(cells.ravel(), change.ravel(), m["vectors"].size).reshape(-1, SIZE).astype(np.float32)
         m["vectors"][WORDS] = 0
 
 
