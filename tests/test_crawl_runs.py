@@ -5,10 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from trawl.operators import admission, frontier
 from trawl.plans import crawl
-from trawl.sources.snapshots import latest_snapshot
+from trawl.sources.snapshots import latest_snapshot, read_latest, write_snapshot
 from trawl.session import drop_materialized, materialize
-from trawl.sources.tables import CrawlStore
+from trawl.sources.tables import SCHEMAS, CrawlStore
 
 
 def test_crawl_start_admits_seeds_and_claims_one_page_per_server(spark, sf001):
@@ -27,14 +28,51 @@ def test_crawl_start_admits_seeds_and_claims_one_page_per_server(spark, sf001):
     assert claimed <= got
 
 
-def test_work_loop_never_overwrites_and_keeps_ids_unique(spark, sf001):
-    store = tempfile.mkdtemp(prefix="trawl-store-")
-    final = crawl.crawl_work_loop(spark, sf001, store_dir=store, max_rounds=2)
+def test_work_loop_drains_the_frontier(spark, sf001):
+    # made up for the test: the fetched pages wait in the frontier once more
+    root = tempfile.mkdtemp(prefix="trawl-drain-")
+    for t in os.listdir(sf001):
+        if t != "web_page.parquet":
+            os.symlink(f"{sf001}/{t}", f"{root}/{t}")
+    given = CrawlStore(spark, sf001)
+    fetched = given.fetched_html.select(F.col("page_id").alias("id"), F.lit("FRONTIER").alias("again")).distinct()
+    given.web_page.join(fetched, "id", "left").withColumn("page_type_code", F.coalesce("again", "page_type_code")).write.parquet(f"{root}/web_page.parquet")
+    store, src = tempfile.mkdtemp(prefix="trawl-store-"), CrawlStore(spark, root)
+    final = crawl.crawl_work_loop(spark, root, store_dir=store).cache()
     n = final.count()
     assert final.select("id").distinct().count() == n
-    assert n >= CrawlStore(spark, sf001).web_page.count()
-    snaps = spark.read.parquet(f"{store}/web_page").select("snapshot").distinct().count()
-    assert snaps >= 2
+    assert n > src.web_page.count()  # links were found and admitted
+    servers = frontier.drainable_pages(final, *(spark.read.parquet(latest_snapshot(spark, store, t)) for t in ("web_site", "web_server")))
+    assert servers.isEmpty()
+    ids = final.join(src.web_page.select("id"), "id", "left_anti").agg(F.min("id"), F.max("id"), F.count("*")).first()
+    assert ids[1] - ids[0] + 1 == ids[2]  # new ids have no gaps
+    could = frontier.drainable_pages(src.web_page, src.web_site, src.web_server).join(fetched.withColumnRenamed("id", "page_id"), "page_id")
+    now = final.join(could.select(F.col("page_id").alias("id")), "id")
+    assert now.filter("page_type_code = 'HTML' and html_hash is not null").count() > 0
+    assert now.filter("page_type_code in ('FRONTIER', 'PROCESSING')").count() == 0
+    edges = spark.read.parquet(latest_snapshot(spark, store, "web_link"))
+    assert edges.filter(F.col("to_page") >= ids[0]).count() > 0  # links to pages found for the first time
+
+
+def test_a_write_after_a_crash_succeeds(spark):
+    store = tempfile.mkdtemp(prefix="trawl-store-")
+    links = spark.createDataFrame([(1, 2)], "from_page long, to_page long")
+    write_snapshot(links, store, "web_link")
+    os.makedirs(f"{store}/web_link/snapshot=1/_temporary")  # what a job that died leaves
+    assert read_latest(spark, store, "web_link").count() == 1
+    write_snapshot(links.union(links), store, "web_link")
+    assert read_latest(spark, store, "web_link").count() == 2
+
+
+def test_stored_sites_take_robots_answers_that_land_later(spark):
+    # made-up sites and answers
+    site = spark.createDataFrame([(1, "a.test", 1, None, None, 2), (2, "b.test", 1, "User-agent: *\nDisallow: /x", None, 2), (3, None, 1, None, None, 2)],
+                                 SCHEMAS["web_site"])
+    body = "User-agent: *\nCrawl-delay: 9\nDisallow: /private\nSitemap: https://a.test/sitemap.xml"
+    answers = spark.createDataFrame([("A.test", 200, body, None), ("b.test", 200, body, None)], SCHEMAS["robots_response"])
+    got = {r.id: r for r in admission.with_robots_answers(site, answers).collect()}
+    assert (got[1].robots_content, got[1].delay, got[1].sitemap_content) == (body, 9, ["https://a.test/sitemap.xml"])
+    assert got[2].robots_content.endswith("/x") and got[2].delay == 2 and got[3].delay == 2
 
 
 def test_drop_materialized_removes_only_own_folders(spark):

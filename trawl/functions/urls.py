@@ -176,10 +176,8 @@ def _canon_finish(parts: Column, p: Column) -> Column:
     has_slash = p.contains("/")
     last = F.substring_index(p, "/", -1)
     is_file = has_slash & last.contains(".")
-    d = (F.when(~has_slash, F.lit("/"))
-         .when(is_file, F.regexp_extract(p, r"(?s)^(.*/)", 1))
-         .when(p.endswith("/"), p)
-         .otherwise(F.concat(p, F.lit("/"))))
+    d = F.when(is_file, F.regexp_extract(p, r"(?s)^(.*)/", 1)).when(has_slash, p).otherwise(F.lit(""))
+    d = F.when(d.endswith("/"), d).otherwise(F.concat(d, F.lit("/")))
     fname = F.when(is_file & ~last.isin(*INDEX_FILES), last).otherwise(F.lit(""))
     full = percent_encode_path(percent_decode(F.concat(d, fname)))
     q = parts["query"]

@@ -134,12 +134,13 @@ def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_si
     materialised once.
     """
     cand = candidate_hosts(url_candidate, allow)
-    res = materialize(cand.join(dns_latest(dns_answer).filter(F.col("ip").isNotNull()), "host")
+    dns = materialize(dns_latest(dns_answer).filter(F.col("ip").isNotNull()))  # written out: a hot host's join can be split
+    res = materialize(cand.join(dns, "host")
                       .select("url", "host", "ip"))
     known = web_site.select(F.lower("domain").alias("host"))
     new_hosts = res.select("host", "ip").distinct().join(known, "host", "left_anti")
     new_sites = sites_for_hosts(new_hosts, robots_response, bot)
-    gate = _site_gate(web_site, new_sites)
+    gate = materialize(_site_gate(web_site, new_sites))
     open_ = res.join(gate, "host", "left").filter(F.col("sitemap_content").isNull()) \
         .join(web_page.select("url"), "url", "left_anti")
     rules = parse_robots_rules(site_robots_bodies(web_site, robots_response), bot)
@@ -149,10 +150,19 @@ def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_si
                                          F.lit("FRONTIER").alias("page_type_code"))
 
 
-def robots_urls_for_new_sites(new_sites: DataFrame, scheme: str = "https") -> DataFrame:
-    """domain, robots_url of newly registered sites still to fetch."""
-    return new_sites.select("domain", F.concat(F.lit(scheme + "://"), "domain",
-                                               F.lit("/robots.txt")).alias("robots_url"))
+def with_robots_answers(web_site: DataFrame, robots_response: DataFrame, bot: str = DEFAULT_BOT,
+                        default_delay: int = DEFAULT_DELAY) -> DataFrame:
+    """``web_site`` in which sites without robots text take a usable answer
+    that has landed since: its text, crawl delay and sitemaps."""
+    open_ = web_site.filter(F.col("robots_content").isNull() & F.col("domain").isNotNull())
+    hosts = open_.select(F.lower("domain").alias("host"), F.lit(None).cast("string").alias("ip")).distinct()
+    found = materialize(sites_for_hosts(hosts, robots_response, bot, default_delay)
+                        .filter(F.col("robots_content").isNotNull())
+                        .select(F.col("domain").alias("__host"), *[F.col(c).alias(f"__{c}") for c in ("robots_content", "delay", "sitemap_content")]))
+    j = web_site.join(found, (F.lower("domain") == F.col("__host")) & F.col("robots_content").isNull(), "left")
+    new = F.col("__host").isNotNull()
+    return j.select(*[F.when(new, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) if f"__{c}" in found.columns else F.col(c)
+                      for c in web_site.columns])
 
 
 def sitemap_gate_filter(url_candidate: DataFrame, web_site: DataFrame) -> DataFrame:
@@ -161,6 +171,7 @@ def sitemap_gate_filter(url_candidate: DataFrame, web_site: DataFrame) -> DataFr
     u = candidate_hosts(url_candidate).filter(F.col("scheme").isin("http", "https"))
     s = web_site.select(F.lower("domain").alias("host"), F.struct("id", "sitemap_content").alias("s")) \
         .filter(F.col("host").isNotNull()).groupBy("host").agg(F.min("s").alias("s"))
+    s = materialize(s)  # lets the join be split at a hot host
     return u.join(s, "host").select("url", F.col("s.id").alias("site_id"),
                                     F.col("s.sitemap_content").isNotNull().alias("gated"))
 

@@ -9,19 +9,6 @@ from ..functions.urls import trim_blanks
 from ..session import materialize
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
-    splits than there are cores (a small landed file); large inputs, which
-    arrive in many splits, are left alone so their rows are never shuffled."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:
-        pass
-    return df
-
-
 def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     """page_id + ``derived`` columns, taken from each page's newest delivery
     (greatest fetched_at, ties: greatest html).
@@ -31,7 +18,7 @@ def newest_delivery(fetched_html: DataFrame, derived: dict) -> DataFrame:
     sources; only those results and an MD5 of the source travel to the
     per-page selection, never the source itself.
     """
-    d = spread(fetched_html).select("page_id", "fetched_at", source_key().alias("__k"),
+    d = fetched_html.select("page_id", "fetched_at", source_key().alias("__k"),
                                     *[c.alias(n) for n, c in derived.items()])
     return pick_newest(d, list(derived), fetched_html)
 

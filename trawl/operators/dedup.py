@@ -65,7 +65,7 @@ def duplicate_lookup_registry(fetched_html: DataFrame, web_page: DataFrame) -> D
     """page_id, html_hash, stored_id, n_stored: the stored HTML pages that
     already hold each fetched page's hash."""
     pages = page_hashes(fetched_html).select("page_id", "html_hash")
-    reg = _registry_min(stored_registry(web_page), pages)
+    reg = materialize(_registry_min(stored_registry(web_page), pages))  # lets the join be split at a hot hash
     return pages.join(reg, "html_hash", "left").select(
         "page_id", "html_hash", F.col("reg_min").alias("stored_id"),
         F.coalesce("reg_n", F.lit(0)).cast("long").alias("n_stored"))

@@ -66,6 +66,26 @@ def next_fetch_batch(web_page: DataFrame, web_site: DataFrame, web_server: DataF
                     F.col("p.site_id").alias("site_id"), "server_id")
 
 
+def drainable_pages(web_page: DataFrame, web_site: DataFrame, web_server: DataFrame) -> DataFrame:
+    """page_id, site_id, server_id, delay of every FRONTIER page that its
+    server will serve sooner or later: the server is unlocked, and its clock
+    and the site's delay are known."""
+    f = frontier_with_servers(web_page, web_site, web_server)
+    f = f.filter(~F.col("lock") & F.col("last_visit").isNotNull() & F.col("delay").isNotNull())
+    one = f.groupBy("page_id").agg(F.min(F.struct("server_id", "site_id", "delay")).alias("s"))
+    return one.select("page_id", "s.site_id", "s.server_id", "s.delay")
+
+
+def clocks_after_draining(web_server: DataFrame, pages: DataFrame, as_of) -> DataFrame:
+    """New server snapshot after all ``pages`` were fetched one by one: the
+    first at ``as_of`` or once the last visit's delay is over, each further
+    one more than its site's delay later."""
+    spent = pages.groupBy(F.col("server_id").alias("id")).agg(F.sum(F.col("delay") + 1).alias("__s"))
+    j = web_server.join(spent, "id", "left")
+    end = F.timestamp_add("SECOND", F.col("__s"), F.greatest("last_visit", _ts(as_of)))
+    return j.select("id", "ip_address", F.when(F.col("__s").isNotNull(), end).otherwise(F.col("last_visit")).alias("last_visit"), "lock")
+
+
 def claim_batch_pages(web_page: DataFrame, batch: DataFrame) -> DataFrame:
     """New page snapshot with the chosen pages set to PROCESSING."""
     chosen = batch.select(F.col("page_id").alias("id")).distinct().withColumn("__hit", F.lit(True))

@@ -194,23 +194,18 @@ def url_permissions(urls: DataFrame, rules: DataFrame, carry: tuple = ()) -> Dat
     """url, domain, allowed, rule_pos for (url, domain) rows, given parsed rules
     (rule_pos: line of the deciding rule, null when no rule matched).
 
-    Each URL meets only the distinct rule lengths of its domain: the target
-    prefix of each such length is equi-joined to the first rule per (domain,
-    path), and the earliest matching rule decides. Both joins are outer, so
-    URLs of domains without rules pass through in the same single pass.
-    ``carry`` columns (functions of the URL) ride along unchanged.
+    The rules of a domain (bounded by its one robots file) travel as an array
+    in file order, and the first whose path starts the target decides. The
+    per-domain table is written out, so that the one join on the domain can be
+    split where a domain holds a large share of all URLs. ``carry`` columns
+    ride along unchanged.
     """
-    first = rules.groupBy("domain", "path").agg(F.min(F.struct("pos", "allow")).alias("r"))
-    lens = first.select("domain", F.length("path").alias("len")).distinct()
-    u = urls.select("url", "domain", *carry).withColumn("target", robots_target("url"))
-    c = u.join(lens, "domain", "left").select(
-        "url", "domain", *carry,
-        F.when(F.length("target") >= F.col("len"), F.expr("left(target, len)")).alias("path"))
-    hit = c.join(first, ["domain", "path"], "left").groupBy("url", "domain", *carry).agg(
-        F.min("r").alias("r"))
-    return hit.select("url", "domain", *carry,
-                      F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"),
-                      F.col("r.pos").alias("rule_pos"))
+    of_domain = materialize(rules.groupBy("domain").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "allow", "path"))).alias("rules")))
+    u = urls.select("url", "domain", *carry).withColumn("target", robots_target("url")).join(of_domain, "domain", "left")
+    first = F.get(F.filter("rules", lambda r: F.col("target").startswith(r["path"])), F.lit(0))
+    return u.withColumn("r", first).select(
+        "url", "domain", *carry, F.coalesce(F.col("r.allow"), F.lit(True)).alias("allowed"), F.col("r.pos").alias("rule_pos"))
 
 
 def candidate_urls_with_netloc(url_candidate: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.urls import strip_host_mask
-from ..operators import admission, checks, dedup, fetch, frontier, images, links, sitemaps
+from ..operators import admission, checks, dedup, fetch, frontier, images, links, robots, sitemaps
 from ..session import checkpoint_dir, materialize
 from ..sources.snapshots import append_rows, read_latest, write_snapshot
-from ..sources.tables import CrawlStore
+from ..sources.tables import SCHEMAS, CrawlStore
 
 DEFAULT_AS_OF = frontier.DEFAULT_AS_OF
 
@@ -37,6 +37,8 @@ class StoreState:
 
     def table(self, name: str) -> DataFrame:
         snap = read_latest(self.spark, self.store, name)
+        if snap is None and name == "page_data":  # made by the crawl alone
+            return self.spark.createDataFrame([], SCHEMAS[name])
         return snap if snap is not None else self.base.read(name)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
@@ -45,18 +47,33 @@ class StoreState:
 
 
 def _next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id") -> DataFrame:
-    """Give rows of ``df`` fresh ids above the largest id of ``existing``."""
+    """Give rows of ``df`` the ids after the largest id of ``existing``,
+    without gaps: rows are numbered in their partition, and each partition
+    starts where the ones before it end (one row a partition is counted)."""
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    return materialize(df.withColumn(id_col, F.lit(int(top) + 1) + F.monotonically_increasing_id()))
+    n = F.monotonically_increasing_id()  # partition above, 33 bits of place below
+    rows = materialize(df.withColumn("__n", n).withColumn("__p", F.shiftright("__n", 33)))
+    before = rows.groupBy("__p").count()
+    before = before.select("__p", (F.sum("count").over(Window.orderBy("__p")) - F.col("count")).alias("__before"))
+    place = F.col("__n").bitwiseAND((1 << 33) - 1)
+    return materialize(rows.join(before, "__p").withColumn(id_col, F.lit(int(top) + 1) + F.col("__before") + place)
+                       .drop("__n", "__p", "__before"))
 
 
 def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> dict:
     """Admit candidate rows into the store: new servers, sites and FRONTIER pages.
 
+    Stored sites first take the robots.txt answers that have landed since.
+    Candidates that can never be admitted go to ``<store>/rejects/url_candidate``,
+    and robots.txt files that nobody has fetched yet to ``<store>/robots_to_fetch``.
     Returns the new rows of each table (already written as new snapshots).
     """
     dns, robots_response = state.base.dns_answer, state.base.robots_response
-    server, site, page = state.table("web_server"), state.table("web_site"), state.table("web_page")
+    server, page = state.table("web_server"), state.table("web_page")
+    site = state.write("web_site", admission.with_robots_answers(state.table("web_site"), robots_response))
+    append_rows(admission.quarantine_bad_candidates(candidates), f"{state.store}/rejects/url_candidate")
+    answered = robots_response.select(F.lower("domain").alias("host"))
+    append_rows(robots.robots_txt_urls(candidates, dns, site).join(answered, "host", "left_anti"), f"{state.store}/robots_to_fetch")
 
     new_srv = admission.register_new_servers(candidates, dns, server, allow)
     new_srv = _next_ids(new_srv, server)
@@ -76,8 +93,6 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
         F.min("id").alias("site_id"))
     rows = _next_ids(_page_rows(adm.join(site_of, "host", "left")), page)
     state.write("web_page", page.unionByName(rows.select(page.columns)))
-    # robots.txt of new sites is fetched outside Spark; list what to fetch
-    append_rows(admission.robots_urls_for_new_sites(new_sites), f"{state.store}/robots_to_fetch")
     return {"web_server": new_srv, "web_site": new_sites, "web_page": rows}
 
 
@@ -93,9 +108,11 @@ def _page_rows(df: DataFrame) -> DataFrame:
 def feed_sitemap_sites(state: StoreState) -> DataFrame:
     """Sites that publish a sitemap get no link-found pages (the sitemap gate);
     expand their sitemaps and append the found URLs as FRONTIER pages under
-    the sitemap's site, with no host or robots test. Returns the new rows."""
+    the sitemap's site (of several, the smallest id), with no host or robots
+    test. Returns the new rows."""
     site, page = state.table("web_site"), state.table("web_page")
     found = sitemaps.expand_sitemaps(site, state.base.sitemap_response, page)
+    found = found.groupBy("url").agg(F.min("site_id").alias("site_id"))
     rows = _next_ids(_page_rows(found), page)
     state.write("web_page", page.unionByName(rows.select(page.columns)))
     return rows
@@ -150,48 +167,44 @@ def crawl_start(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                    max_rounds: int = 3, idle_rounds: int = 1, as_of=DEFAULT_AS_OF,
-                    allow=None, typed: bool = False) -> DataFrame:
-    """Run the crawl loop: select a batch, take the fetch layer's results for
-    it, process them (classify, clean, hash, de-duplicate, update the page
-    store), record link edges and images, discover links and admit them,
-    repeat until no page has been eligible for ``idle_rounds`` rounds (or
-    ``max_rounds`` is reached). With ``typed``, document downloads become
-    BINARY pages with a page_data row.
+                    as_of=DEFAULT_AS_OF, allow=None, typed: bool = False) -> DataFrame:
+    """Run the crawl until no page of the frontier can be fetched any more.
+
+    Servers take their pages oldest first, and pages found on the way get
+    larger ids. So each turn takes the whole frontier as it stands, however
+    long the servers have to wait between its pages, and moves their clocks
+    on: classify, clean, hash and de-duplicate what the fetch layer has landed
+    for these pages, update the page store, record images, admit the links
+    found, and record the edges. Pages of locked servers stay. With ``typed``,
+    document downloads become BINARY pages with a page_data row.
 
     Returns the final page snapshot.
     """
     state = StoreState(spark, data_dir, _store_dir(spark, store_dir))
     fetched, responses = state.base.fetched_html, state.base.fetch_response
-    idle = 0
-    for k in range(max_rounds):
-        ts = _at(as_of, k)
-        batch = run_round(state, ts)
+    while True:
+        page, server = state.table("web_page"), state.table("web_server")
+        batch = materialize(frontier.drainable_pages(page, state.table("web_site"), server))
         if batch.isEmpty():
-            idle += 1
-            if idle >= idle_rounds:
-                break
-            continue
-        idle = 0
-        page = state.table("web_page")
-        claimed = page.filter(F.col("page_type_code") == "PROCESSING").select(
-            F.col("id").alias("page_id"))
+            return page
+        state.write("web_server", frontier.clocks_after_draining(server, batch, as_of))
+        claimed = batch.select("page_id")
         got = fetched.join(claimed, "page_id", "left_semi")
         resp = responses.join(claimed, "page_id", "left_semi")
         upd = dedup.process_fetched_pages(got, resp, page, typed)
-        page = state.write("web_page", dedup.apply_page_updates(page, upd, ts))
+        page = frontier.claim_batch_pages(page, batch)
+        state.write("web_page", dedup.apply_page_updates(page, upd, as_of))
         if typed:
-            docs = fetch.page_data_rows(fetch.binary_page_records(resp, got))
-            append_rows(docs, f"{state.store}/page_data")
-        edges = links.link_edges_resolve(got, page, state.table("web_link"))
-        state.write("web_link", state.table("web_link").unionByName(edges))
-        imgs = images.image_rows(images.extract_page_images(got), ts)
-        img_store = state.table("web_image")
-        imgs = _next_ids(imgs, img_store)
-        state.write("web_image", img_store.unionByName(imgs.select(img_store.columns)))
-        found = links.extract_page_links(got).join(
-            got.groupBy("page_id").agg(F.max("fetched_at").alias("found_at")), "page_id")
-        cands = found.select("url", F.lit("link").alias("origin"),
-                             F.col("page_id").alias("from_page"), "found_at")
-        admit_into_store(state, cands, allow)
-    return state.table("web_page")
+            stored = state.table("page_data")
+            docs = _next_ids(fetch.page_data_rows(fetch.binary_page_records(resp, got)), stored)
+            state.write("page_data", stored.unionByName(docs.select(stored.columns)))
+        stored = state.table("web_image")
+        imgs = _next_ids(images.image_rows(images.extract_page_images(got), as_of), stored)
+        state.write("web_image", stored.unionByName(imgs.select(stored.columns)))
+        found = materialize(links.extract_page_links(got).join(
+            got.groupBy("page_id").agg(F.max("fetched_at").alias("found_at")), "page_id"))
+        admit_into_store(state, found.select("url", F.lit("link").alias("origin"),
+                                             F.col("page_id").alias("from_page"), "found_at"), allow)
+        stored = state.table("web_link")
+        edges = links.new_edges(found, state.table("web_page"), stored)
+        state.write("web_link", stored.unionByName(edges.select(stored.columns)))
