@@ -80,7 +80,7 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return text, at - at[0]
 
 
-def pieces(offsets: np.ndarray, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def pieces(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Runs of whole rows [a, b) with at most ``most`` bytes, or one longer row."""
     a = 0
     while a < len(offsets) - 1:
@@ -113,7 +113,7 @@ def word_names(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit name for each word; equal words have equal names."""
     out, a = np.zeros(len(starts), np.uint64), 0
     while a < len(starts):  # a part of the text at a time, so that memory stays small
-        b = max(a + 1, int(np.searchsorted(ends, starts[a] + (1 << 21), "right")))
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + (1 << 20), "right")))
         at = starts[a]
         out[a:b] = Prefix(BYTE_VALUE[text[at: ends[b - 1]]]).ranges(starts[a:b] - at, ends[a:b] - at)
         a = b

@@ -36,7 +36,7 @@ from .components import connected_components
 
 ROW_BITS = U64(52)  # a slice's shingles: row number above, 52 hash bits below
 SHINGLE = U64((1 << 52) - 1)
-FLUSH = 4_000_000
+FLUSH = 1_500_000
 KEYS = ("<u4", "<i8", "<u4", "u1")  # key, id, need, own band
 
 

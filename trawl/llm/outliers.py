@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,22 +62,23 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         d = [F.col(f) - F.col("center")[i] for i, f in enumerate(FEATURES)]
         return sum(d[i] * d[j] * F.col("inverse")[4 * i + j] for i in range(4) for j in range(4))
 
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums of each group to its center and inverse covariance."""
         for g in batches:
             out = []
-            for n, first, second in zip(g["n"], g["first"], g["second"]):
+            for n, first, second in zip(*(g.column(c).to_pylist() for c in ("n", "first", "second"))):
                 first, second = np.array(first, float), np.array(second, float).reshape(4, 4)  # of differences from the corpus's middle
                 center = first / (n + PRIOR_ROWS)
                 spread = SCALE * (second - np.outer(first, first) / max(n, 1)) / (n + PRIOR_ROWS) + np.diag(LEAST_SPREAD ** 2)
                 out.append((list(center + middle), list(np.linalg.inv(spread).ravel())))
-            yield pd.DataFrame({"lang": g["lang"], "source": g["source"], "center": [x[0] for x in out], "inverse": [x[1] for x in out]})
+            yield pa.record_batch([g.column("lang"), g.column("source"), *[pa.array([x[i] for x in out], pa.list_(pa.float64())) for i in (0, 1)]],
+                                  names=["lang", "source", "center", "inverse"])
 
     def estimate(inner: DataFrame) -> DataFrame:
         d = [F.col(f) - float(m) for f, m in zip(FEATURES, middle)]
         per = inner.groupBy("lang", "source").agg(
             F.count("*").alias("n"), F.array(*[F.sum(x) for x in d]).alias("first"), F.array(*[F.sum(x * y) for x in d for y in d]).alias("second"))
-        return materialize(per.mapInPandas(described, "lang string, source string, center array<double>, inverse array<double>"))
+        return materialize(per.mapInArrow(described, "lang string, source string, center array<double>, inverse array<double>"))
 
     # The first core of a group: the rows nearest to its medians, each feature by its own spread.
     medians = materialize(good.groupBy("lang", "source").agg(F.array(*[F.percentile_approx(f, 0.5) for f in FEATURES]).alias("center"))

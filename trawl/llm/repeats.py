@@ -36,7 +36,7 @@ from .arrays import BYTE_VALUE, U64, Prefix, dealt, flat, least_in_windows, mix,
 SPAN = ("<u4", "<u4", "<u2", "<i8", "<u2", "<u4", "u1")  # anchor, span (two parts), id, mark, start, windows
 FOUND = np.dtype([("start", "<u4"), ("windows", "<u2")])
 ASKED = np.dtype([("start", "<u4"), ("windows", "<u2"), ("anchor", "<u4"), ("part", "<u4")])
-FLUSH = 3_000_000  # spans that a task gathers before it deals them out
+FLUSH = 2_000_000  # spans that a task gathers before it deals them out
 LOW = U64(0xFFFFFFFF)
 
 # Units of a batch: (values to hash, offset of each row's first unit).
