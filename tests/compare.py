@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["web_server", "web_site", "web_page", "web_link", "web_image", "fetched_html",
+TABLES = ["web_server", "web_site", "web_page", "web_page_next", "web_link", "web_image", "fetched_html",
           "fetch_response", "robots_response", "sitemap_response", "dns_answer", "url_candidate"]
 
 

@@ -42,8 +42,10 @@ def test_work_loop_drains_the_frontier(spark, sf001):
     n = final.count()
     assert final.select("id").distinct().count() == n
     assert n > src.web_page.count()  # links were found and admitted
-    servers = frontier.drainable_pages(final, *(spark.read.parquet(latest_snapshot(spark, store, t)) for t in ("web_site", "web_server")))
-    assert servers.isEmpty()
+    site, server = (spark.read.parquet(latest_snapshot(spark, store, t)) for t in ("web_site", "web_server"))
+    left = frontier.drainable_pages(final, site, server).select("site_id").distinct()
+    waiting = admission.refresh_site_robots(site, src.robots_response).filter("awaits_robots").select(F.col("id").alias("site_id"))
+    assert left.join(waiting, "site_id", "left_anti").isEmpty()
     ids = final.join(src.web_page.select("id"), "id", "left_anti").agg(F.min("id"), F.max("id"), F.count("*")).first()
     assert ids[1] - ids[0] + 1 == ids[2]  # new ids have no gaps
     could = frontier.drainable_pages(src.web_page, src.web_site, src.web_server).join(fetched.withColumnRenamed("id", "page_id"), "page_id")
@@ -66,13 +68,16 @@ def test_a_write_after_a_crash_succeeds(spark):
 
 def test_stored_sites_take_robots_answers_that_land_later(spark):
     # made-up sites and answers
-    site = spark.createDataFrame([(1, "a.test", 1, None, None, 2), (2, "b.test", 1, "User-agent: *\nDisallow: /x", None, 2), (3, None, 1, None, None, 2)],
+    site = spark.createDataFrame([(1, "a.test", 1, None, None, 2), (2, "b.test", 1, "User-agent: *\nDisallow: /x", None, 2), (3, None, 1, None, None, 2),
+                                  (4, "c.test", 1, "User-agent: *\nDisallow: /y", None, 3), (5, "new.test", 1, None, None, 2)],
                                  SCHEMAS["web_site"])
     body = "User-agent: *\nCrawl-delay: 9\nDisallow: /private\nSitemap: https://a.test/sitemap.xml"
-    answers = spark.createDataFrame([("A.test", 200, body, None), ("b.test", 200, body, None)], SCHEMAS["robots_response"])
-    got = {r.id: r for r in admission.with_robots_answers(site, answers).collect()}
+    answers = spark.createDataFrame([("A.test", 200, body, None), ("b.test", 200, body, None), ("c.test", 500, None, None)], SCHEMAS["robots_response"])
+    got = {r.id: r for r in admission.refresh_site_robots(site, answers).collect()}
     assert (got[1].robots_content, got[1].delay, got[1].sitemap_content) == (body, 9, ["https://a.test/sitemap.xml"])
-    assert got[2].robots_content.endswith("/x") and got[2].delay == 2 and got[3].delay == 2
+    assert got[2].robots_content == body and got[3].delay == 2
+    assert [got[i].awaits_robots for i in (1, 2, 3, 4, 5)] == [False, False, True, False, True]
+    assert got[4].robots_content.endswith("/y") and got[4].delay == 3  # a failed fetch leaves the known rules
 
 
 def test_drop_materialized_removes_only_own_folders(spark):

@@ -122,6 +122,25 @@ def _site_gate(web_site: DataFrame, new_sites: DataFrame) -> DataFrame:
     return held.unionByName(new.join(held.select("host"), "host", "left_anti"))
 
 
+def _tested_hosts(url_candidate: DataFrame, dns_answer: DataFrame, web_site: DataFrame, robots_response: DataFrame,
+                  allow: list[str] | None, bot: str) -> tuple[DataFrame, DataFrame]:
+    """(url, host, ip of the candidates whose host is allowed and resolves;
+    host, sitemap_content of their sites), both written out: the first feeds
+    several branches, and joins with the second can be split at a hot host."""
+    dns = materialize(dns_latest(dns_answer).filter(F.col("ip").isNotNull()))
+    res = materialize(candidate_hosts(url_candidate, allow).join(dns, "host").select("url", "host", "ip"))
+    known = web_site.select(F.lower("domain").alias("host"))
+    new_hosts = res.select("host", "ip").distinct().join(known, "host", "left_anti")
+    return res, materialize(_site_gate(web_site, sites_for_hosts(new_hosts, robots_response, bot)))
+
+
+def _permitted(urls: DataFrame, web_site: DataFrame, robots_response: DataFrame, bot: str) -> DataFrame:
+    """The (url, host, ip) rows that robots.txt of their site lets ``bot`` fetch."""
+    rules = parse_robots_rules(site_robots_bodies(web_site, robots_response), bot)
+    perm = url_permissions(urls.select("url", F.col("host").alias("domain"), "ip"), rules, carry=("ip",))
+    return perm.filter("allowed").select("url", F.col("domain").alias("host"), "ip")
+
+
 def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_site: DataFrame,
                          robots_response: DataFrame, web_page: DataFrame,
                          allow: list[str] | None = None, bot: str = DEFAULT_BOT) -> DataFrame:
@@ -130,39 +149,50 @@ def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_si
     A candidate (trimmed, taken as given) is admitted when its host passes the
     allow-list and resolves, robots.txt of its site lets ``bot`` fetch it,
     its site publishes no sitemap, and no stored page has exactly that URL.
-    The resolved distinct candidates feed three branches and are
-    materialised once.
     """
-    cand = candidate_hosts(url_candidate, allow)
-    dns = materialize(dns_latest(dns_answer).filter(F.col("ip").isNotNull()))  # written out: a hot host's join can be split
-    res = materialize(cand.join(dns, "host")
-                      .select("url", "host", "ip"))
-    known = web_site.select(F.lower("domain").alias("host"))
-    new_hosts = res.select("host", "ip").distinct().join(known, "host", "left_anti")
-    new_sites = sites_for_hosts(new_hosts, robots_response, bot)
-    gate = materialize(_site_gate(web_site, new_sites))
+    res, gate = _tested_hosts(url_candidate, dns_answer, web_site, robots_response, allow, bot)
     open_ = res.join(gate, "host", "left").filter(F.col("sitemap_content").isNull()) \
         .join(web_page.select("url"), "url", "left_anti")
-    rules = parse_robots_rules(site_robots_bodies(web_site, robots_response), bot)
-    perm = url_permissions(open_.select("url", F.col("host").alias("domain"), "ip"), rules,
-                           carry=("ip",))
-    return perm.filter("allowed").select("url", F.col("domain").alias("host"), "ip",
-                                         F.lit("FRONTIER").alias("page_type_code"))
+    return _permitted(open_, web_site, robots_response, bot).withColumn("page_type_code", F.lit("FRONTIER"))
+
+
+def admit_page_links(found: DataFrame, web_page: DataFrame, web_site: DataFrame, dns_answer: DataFrame,
+                     robots_response: DataFrame, allow: list[str] | None = None, bot: str = DEFAULT_BOT) -> DataFrame:
+    """from_page, to_url, to_page, is_new for the (page_id, url) links of
+    stored pages that lead to a stored page or to one to admit.
+
+    A link counts when its host passes the allow-list and resolves and
+    robots.txt lets ``bot`` fetch it. to_page is the smallest id of the stored
+    page with that URL; without one the page is new, unless its site publishes
+    a sitemap, which alone feeds that site.
+    """
+    links = materialize(found.join(web_page.select(F.col("id").alias("page_id")), "page_id", "left_semi").select("page_id", "url"))
+    res, gate = _tested_hosts(links, dns_answer, web_site, robots_response, allow, bot)
+    stored = web_page.join(res, "url", "left_semi").groupBy("url").agg(F.min("id").alias("to_page"))
+    targets = _permitted(res, web_site, robots_response, bot).join(stored, "url", "left").join(gate, "host", "left")
+    targets = materialize(targets.filter(F.col("to_page").isNotNull() | F.col("sitemap_content").isNull()).select("url", "to_page"))
+    return links.join(targets, "url").select(F.col("page_id").alias("from_page"), F.col("url").alias("to_url"), "to_page",
+                                             F.col("to_page").isNull().alias("is_new"))
 
 
-def with_robots_answers(web_site: DataFrame, robots_response: DataFrame, bot: str = DEFAULT_BOT,
+def refresh_site_robots(web_site: DataFrame, robots_response: DataFrame, bot: str = DEFAULT_BOT,
                         default_delay: int = DEFAULT_DELAY) -> DataFrame:
-    """``web_site`` in which sites without robots text take a usable answer
-    that has landed since: its text, crawl delay and sitemaps."""
-    open_ = web_site.filter(F.col("robots_content").isNull() & F.col("domain").isNotNull())
-    hosts = open_.select(F.lower("domain").alias("host"), F.lit(None).cast("string").alias("ip")).distinct()
-    found = materialize(sites_for_hosts(hosts, robots_response, bot, default_delay)
-                        .filter(F.col("robots_content").isNotNull())
-                        .select(F.col("domain").alias("__host"), *[F.col(c).alias(f"__{c}") for c in ("robots_content", "delay", "sitemap_content")]))
-    j = web_site.join(found, (F.lower("domain") == F.col("__host")) & F.col("robots_content").isNull(), "left")
-    new = F.col("__host").isNotNull()
-    return j.select(*[F.when(new, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) if f"__{c}" in found.columns else F.col(c)
-                      for c in web_site.columns])
+    """``web_site`` rows with the robots text, sitemaps and crawl delay of
+    their domain's newest robots.txt answer, and awaits_robots.
+
+    A failed or unusable answer leaves what is stored. awaits_robots marks
+    sites without robots text whose robots.txt nobody has answered for yet:
+    their pages have to wait.
+    """
+    answers = robots_fetch_bodies(robots_response).select(F.col("domain").alias("host"), "valid")
+    hosts = answers.filter("valid").select("host", F.lit(None).cast("string").alias("ip"))
+    found = sites_for_hosts(hosts, robots_response, bot, default_delay).withColumnRenamed("domain", "host").drop("ip")
+    new = ("robots_content", "sitemap_content", "delay")
+    found = materialize(answers.join(found, "host", "left").select("host", "valid", *[F.col(c).alias(f"__{c}") for c in new]))
+    j = web_site.withColumn("host", F.lower("domain")).join(found, "host", "left")
+    valid = F.coalesce("valid", F.lit(False))
+    return j.select("id", "domain", "server_id", *[F.when(valid, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) for c in new],
+                    (F.col("robots_content").isNull() & F.col("valid").isNull()).alias("awaits_robots"))
 
 
 def sitemap_gate_filter(url_candidate: DataFrame, web_site: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import WHITESPACE_CLASS
 from ..functions.urls import (URL_GRAMMAR, col_, drop_params, path_params, percent_decode,
-                              trim_blanks)
+                              strip_host_mask, trim_blanks)
 from ..session import materialize
 from .common import newest_per_key
 
@@ -254,3 +254,44 @@ def robots_rule_coverage(web_page: DataFrame, web_site: DataFrame, robots_respon
         .groupBy("domain", F.col("rule_pos").alias("pos")).agg(F.count(F.lit(1)).alias("decided_urls"))
     return rules.join(dec, ["domain", "pos"], "left").select(
         "domain", "pos", "allow", "path", F.coalesce("decided_urls", F.lit(0)).alias("decided_urls"))
+
+
+def robots_recheck_frontier(web_page: DataFrame, web_site: DataFrame, robots_response: DataFrame,
+                            bot: str = DEFAULT_BOT) -> DataFrame:
+    """page_id, url, site_id, domain, rule of FRONTIER pages that the stored
+    robots text of their site allows and its newest answer forbids.
+
+    rule is the path of the rule that forbids the page. Both texts belong to
+    the page's site, whatever host its URL names.
+    """
+    site = web_site.select(F.col("id").alias("site_id"), F.lower("domain").alias("host"), "robots_content")
+    pages = web_page.filter((F.col("page_type_code") == "FRONTIER") & F.col("url").isNotNull()) \
+        .select(F.col("id").alias("page_id"), F.col("url").alias("stored_url"), trim_blanks("url").alias("url"), "site_id")
+    pages = pages.join(site.select("site_id", "host"), "site_id")
+    new = robots_fetch_bodies(robots_response).filter("valid").select("domain", "body")
+    new = materialize(parse_robots_rules(new, bot))
+    now = url_permissions(pages.withColumn("domain", F.col("host")), new, ("page_id", "stored_url", "site_id"))
+    now = materialize(now.filter(~F.col("allowed")).join(new.select("domain", F.col("pos").alias("rule_pos"), F.col("path").alias("rule")), ["domain", "rule_pos"])
+                      .select("page_id", "stored_url", "url", "site_id", F.col("domain").alias("host"), "rule"))
+    # Two sites may hold one domain with different texts, so stored rules go by site.
+    key = F.col("site_id").cast("string").alias("domain")
+    old = site.filter(robots_body_valid("robots_content")).join(now.select("site_id"), "site_id", "left_semi").select(key, F.col("robots_content").alias("body"))
+    before = url_permissions(now.select("*", key), parse_robots_rules(old, bot), ("page_id", "stored_url", "site_id", "host", "rule"))
+    return before.filter("allowed").select("page_id", F.col("stored_url").alias("url"), "site_id", F.col("host").alias("domain"), "rule")
+
+
+def robots_visit_clock(robots_response: DataFrame, web_site: DataFrame, web_server: DataFrame, dns_answer: DataFrame) -> DataFrame:
+    """web_server rows whose last_visit also counts robots.txt fetches.
+
+    A fetch, answered or not, visits the server of the domain's site (smallest
+    id), or for a domain without site the server that its newest address names.
+    """
+    from .admission import dns_latest
+
+    visits = robots_response.groupBy(F.lower("domain").alias("host")).agg(F.max("fetched_at").alias("seen"))
+    site = web_site.filter(F.col("domain").isNotNull()).groupBy(F.lower("domain").alias("host")).agg(F.min(F.struct("id", "server_id")).alias("site"))
+    by_ip = web_server.groupBy(strip_host_mask("ip_address").alias("ip")).agg(F.min("id").alias("by_ip"))
+    seen = visits.join(site, "host", "left").join(dns_latest(dns_answer), "host", "left").join(by_ip, "ip", "left")
+    server = F.when(F.col("site").isNotNull(), F.col("site.server_id")).otherwise(F.col("by_ip"))
+    seen = seen.groupBy(server.alias("id")).agg(F.max("seen").alias("seen"))
+    return web_server.join(seen, "id", "left").select("id", "ip_address", F.greatest("last_visit", "seen").alias("last_visit"), "lock")

@@ -41,6 +41,11 @@ class StoreState:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return snap if snap is not None else self.base.read(name)
 
+    def open_sites(self) -> DataFrame:
+        """Sites whose pages may be fetched: their robots.txt was answered."""
+        site = admission.refresh_site_robots(self.table("web_site"), self.base.robots_response)
+        return site.filter(~F.col("awaits_robots"))
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         write_snapshot(df, self.store, name)
         return self.table(name)
@@ -63,14 +68,22 @@ def _next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id") -> DataFra
 def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> dict:
     """Admit candidate rows into the store: new servers, sites and FRONTIER pages.
 
-    Stored sites first take the robots.txt answers that have landed since.
+    Stored sites first take the robots.txt answers that have landed since:
+    pages that the new rules forbid leave the frontier as failed fetches (links
+    may lead to them, so their rows stay), and the robots.txt fetches count as
+    visits of their servers.
     Candidates that can never be admitted go to ``<store>/rejects/url_candidate``,
     and robots.txt files that nobody has fetched yet to ``<store>/robots_to_fetch``.
     Returns the new rows of each table (already written as new snapshots).
     """
     dns, robots_response = state.base.dns_answer, state.base.robots_response
-    server, page = state.table("web_server"), state.table("web_page")
-    site = state.write("web_site", admission.with_robots_answers(state.table("web_site"), robots_response))
+    site, page = state.table("web_site"), state.table("web_page")
+    forbidden = materialize(robots.robots_recheck_frontier(page, site, robots_response).select(F.col("page_id").alias("id"), F.lit(True).alias("__forbidden")))
+    if not forbidden.isEmpty():
+        page = state.write("web_page", page.join(forbidden, "id", "left").withColumn(
+            "page_type_code", F.when(F.col("__forbidden").isNull(), F.col("page_type_code"))))
+    server = state.write("web_server", robots.robots_visit_clock(robots_response, site, state.table("web_server"), dns))
+    site = state.write("web_site", admission.refresh_site_robots(site, robots_response))
     append_rows(admission.quarantine_bad_candidates(candidates), f"{state.store}/rejects/url_candidate")
     answered = robots_response.select(F.lower("domain").alias("host"))
     append_rows(robots.robots_txt_urls(candidates, dns, site).join(answered, "host", "left_anti"), f"{state.store}/robots_to_fetch")
@@ -129,8 +142,8 @@ def enforce_unique_urls(spark: SparkSession, data_dir: str, store_dir: str) -> D
 
 def run_round(state: StoreState, as_of) -> DataFrame:
     """One worker round: choose the polite batch, claim its pages, stamp servers."""
-    page, site, server = state.table("web_page"), state.table("web_site"), state.table("web_server")
-    batch = materialize(frontier.next_fetch_batch(page, site, server, as_of))
+    page, server = state.table("web_page"), state.table("web_server")
+    batch = materialize(frontier.next_fetch_batch(page, state.open_sites(), server, as_of))
     state.write("web_page", frontier.claim_batch_pages(page, batch))
     state.write("web_server", frontier.update_server_visits(server, batch, as_of))
     return batch
@@ -175,8 +188,8 @@ def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None =
     long the servers have to wait between its pages, and moves their clocks
     on: classify, clean, hash and de-duplicate what the fetch layer has landed
     for these pages, update the page store, record images, admit the links
-    found, and record the edges. Pages of locked servers stay. With ``typed``,
-    document downloads become BINARY pages with a page_data row.
+    found, and record the edges. Pages of locked servers stay, and so do those
+    of sites whose robots.txt nobody has answered for yet. With ``typed``, document downloads become BINARY pages with a page_data row.
 
     Returns the final page snapshot.
     """
@@ -184,7 +197,7 @@ def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None =
     fetched, responses = state.base.fetched_html, state.base.fetch_response
     while True:
         page, server = state.table("web_page"), state.table("web_server")
-        batch = materialize(frontier.drainable_pages(page, state.table("web_site"), server))
+        batch = materialize(frontier.drainable_pages(page, state.open_sites(), server))
         if batch.isEmpty():
             return page
         state.write("web_server", frontier.clocks_after_draining(server, batch, as_of))
@@ -206,5 +219,7 @@ def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None =
         admit_into_store(state, found.select("url", F.lit("link").alias("origin"),
                                              F.col("page_id").alias("from_page"), "found_at"), allow)
         stored = state.table("web_link")
-        edges = links.new_edges(found, state.table("web_page"), stored)
+        page = state.table("web_page")
+        led = admission.admit_page_links(found, page, state.table("web_site"), state.base.dns_answer, state.base.robots_response, allow)
+        edges = links.new_edges(led.select(F.col("from_page").alias("page_id"), F.col("to_url").alias("url")), page, stored)
         state.write("web_link", stored.unionByName(edges.select(stored.columns)))

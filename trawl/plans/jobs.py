@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import split_url, trim_blanks, with_canonical, is_static_asset
 from ..operators import (admission, checks, content, dedup, fetch, frontier, images, links,
-                         reports, robots, sitemaps)
+                         reports, robots, sitemaps, store)
 from ..operators.common import trimmed_candidates
 from ..sources.tables import CrawlStore
 
@@ -417,3 +417,64 @@ def page_update_transitions(spark, data_dir, as_of=DEFAULT_AS_OF):
     upd = dedup.process_fetched_pages(s.fetched_html, s.fetch_response, s.web_page)
     after = dedup.apply_page_updates(s.web_page, upd, as_of)
     return checks.page_state_transitions(s.web_page, after)
+
+
+# --- store upkeep and hand-over -----------------------------------------------------------
+
+def load_crawl_store(spark, data_dir):
+    """Rows that loading the raw store tables sets aside, with the reason
+    (``plans.maintenance.load_store`` also writes the new store)."""
+    return store.rejected_rows(store.load_verdicts(*_five(spark, data_dir)))
+
+
+def page_store_changes(spark, data_dir):
+    s = _s(spark, data_dir)
+    return store.page_store_changes(s.web_page, s.web_page_next)
+
+
+def recover_interrupted_crawl(spark, data_dir):
+    s = _s(spark, data_dir)
+    return store.recover_interrupted_crawl(s.web_page, s.web_server, s.fetched_html, s.fetch_response)
+
+
+def crawled_documents(spark, data_dir):
+    s = _s(spark, data_dir)
+    return store.crawled_documents(s.web_page, s.web_site)
+
+
+def broken_links(spark, data_dir):
+    s = _s(spark, data_dir)
+    return links.broken_links(s.web_link, s.web_page)
+
+
+def page_link_rank(spark, data_dir):
+    s = _s(spark, data_dir)
+    return links.page_link_rank(s.web_page, s.web_link)
+
+
+def admit_page_links(spark, data_dir, allow=None):
+    """Links of the fetched pages that lead to stored pages or to new ones
+    (``plans.crawl.crawl_work_loop`` stores both)."""
+    s = _s(spark, data_dir)
+    return admission.admit_page_links(links.extract_page_links(s.fetched_html), s.web_page, s.web_site, s.dns_answer,
+                                      s.robots_response, allow)
+
+
+def refresh_site_robots(spark, data_dir):
+    s = _s(spark, data_dir)
+    return admission.refresh_site_robots(s.web_site, s.robots_response)
+
+
+def robots_recheck_frontier(spark, data_dir):
+    s = _s(spark, data_dir)
+    return robots.robots_recheck_frontier(s.web_page, s.web_site, s.robots_response)
+
+
+def robots_visit_clock(spark, data_dir):
+    s = _s(spark, data_dir)
+    return robots.robots_visit_clock(s.robots_response, s.web_site, s.web_server, s.dns_answer)
+
+
+def sitemap_freshness(spark, data_dir):
+    s = _s(spark, data_dir)
+    return sitemaps.sitemap_freshness(s.web_site, s.sitemap_response, s.web_page, s.url_candidate)

@@ -40,6 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "dns_answer": _schema(("host", S), ("ip", S), ("resolved_at", TS)),
     "url_candidate": _schema(("url", S), ("origin", S), ("from_page", L), ("found_at", TS)),
 }
+SCHEMAS["web_page_next"] = SCHEMAS["web_page"]  # the page store as a later run saved it
 
 # The store's document type dimension (five codes of binary page data).
 DATA_TYPES = ["PDF", "DOC", "DOCX", "PPT", "PPTX"]
