@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import flat, lower_ascii, pieces
+from .sums import SUMS, added_up
 
 BINS = 1 << 16
 BLOCK = 1 << 12
@@ -59,19 +60,14 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str
                 for name in set(lang[a:b]):
                     counts[name] = counts.get(name, 0) + np.bincount(bins[own == name], minlength=BINS)
         for name, n in counts.items():
-            yield pa.record_batch([[name] * (BINS // BLOCK), pa.array(range(BINS // BLOCK), pa.int32()), [x.astype("<i8").tobytes() for x in n.reshape(-1, BLOCK)]],
-                                  names=["lang", "block", "counts"])
+            for k, block in enumerate(n.astype(float).reshape(-1, BLOCK)):
+                yield pa.record_batch([[f"{k} {name}"], [int(block.sum())], [block.tobytes()]], names=["key", "weight", "sums"])
 
-    def added(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), "<i8") for x in table.column("counts"))
-        return pa.table({"lang": table.column("lang")[:1], "block": table.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    schema = "lang string, block int, counts binary"
-    sums = rows.mapInArrow(counted, schema).groupBy("lang", "block").applyInArrow(added, schema).collect()
-    langs = sorted({r.lang for r in sums})
+    sums = [(*r.key.split(" ", 1), np.frombuffer(r.sums)) for r in added_up(rows.mapInArrow(counted, SUMS))]
+    langs = sorted({lang for _, lang, _ in sums})
     counts = np.zeros((len(langs), BINS))
-    for r in sums:
-        counts[langs.index(r.lang), r.block * BLOCK: (r.block + 1) * BLOCK] = np.frombuffer(r.counts, "<i8")
+    for k, lang, block in sums:
+        counts[langs.index(lang), int(k) * BLOCK: (int(k) + 1) * BLOCK] = block
     return langs, np.log((counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * BINS))
 
 

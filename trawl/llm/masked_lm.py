@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .arrays import U64, flat, lower_ascii, pieces, word_names, words
+from .sums import SUMS, added_up
 
 CLASSES = 64  # and as many words in each; rarer words share the last class by hash
 WORDS = CLASSES * CLASSES
@@ -182,16 +183,11 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarr
                     seen += len(masked)
             if seen:
                 for k in range(0, TOTAL, BLOCK):
-                    yield pa.record_batch([[k], [seen], [(own[k: k + BLOCK].astype(np.float64) * seen).tobytes()]], names=["block", "seen", "sums"])
+                    yield pa.record_batch([[str(k)], [seen], [(own[k: k + BLOCK].astype(np.float64) * seen).tobytes()]], names=["key", "weight", "sums"])
 
-        def added(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(x.as_buffer()) for x in table.column("sums"))
-            return pa.table({"block": table.column("block")[:1], "seen": [sum(table.column("seen").to_pylist())], "sums": pa.array([total.tobytes()], pa.binary())})
-
-        schema = "block long, seen long, sums binary"
         new = weights.copy()
-        for r in rows.mapInArrow(learnt, schema).groupBy("block").applyInArrow(added, schema).collect():
-            new[r.block: r.block + BLOCK] = np.frombuffer(r.sums) / r.seen
+        for r in added_up(rows.mapInArrow(learnt, SUMS)):
+            new[int(r.key): int(r.key) + BLOCK] = np.frombuffer(r.sums) / r.weight
         weights = new
     return known, ids, weights
 
