@@ -77,6 +77,7 @@ def test_stored_sites_take_robots_answers_that_land_later(spark):
     assert (got[1].robots_content, got[1].delay, got[1].sitemap_content) == (body, 9, ["https://a.test/sitemap.xml"])
     assert got[2].robots_content == body and got[3].delay == 2
     assert [got[i].awaits_robots for i in (1, 2, 3, 4, 5)] == [False, False, True, False, True]
+    assert {r.id for r in admission.answered_sites(site, answers).collect()} == {1, 2, 4}
     assert got[4].robots_content.endswith("/y") and got[4].delay == 3  # a failed fetch leaves the known rules
 
 

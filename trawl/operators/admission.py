@@ -195,6 +195,14 @@ def refresh_site_robots(web_site: DataFrame, robots_response: DataFrame, bot: st
                     (F.col("robots_content").isNull() & F.col("valid").isNull()).alias("awaits_robots"))
 
 
+def answered_sites(web_site: DataFrame, robots_response: DataFrame) -> DataFrame:
+    """The ``web_site`` rows that :func:`refresh_site_robots` would not mark as
+    awaiting their robots.txt."""
+    answered = robots_response.select(F.lower("domain").alias("host"), F.lit(True).alias("answered")).distinct()
+    j = web_site.withColumn("host", F.lower("domain")).join(answered, "host", "left")
+    return j.filter(F.col("robots_content").isNotNull() | F.col("answered")).select(web_site.columns)
+
+
 def sitemap_gate_filter(url_candidate: DataFrame, web_site: DataFrame) -> DataFrame:
     """url, site_id, gated for http(s) candidates of stored sites; gated when the
     site publishes a sitemap (an empty list counts)."""

@@ -43,8 +43,7 @@ class StoreState:
 
     def open_sites(self) -> DataFrame:
         """Sites whose pages may be fetched: their robots.txt was answered."""
-        site = admission.refresh_site_robots(self.table("web_site"), self.base.robots_response)
-        return site.filter(~F.col("awaits_robots"))
+        return admission.answered_sites(self.table("web_site"), self.base.robots_response)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         write_snapshot(df, self.store, name)
