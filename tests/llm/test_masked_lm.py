@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from trawl.llm.masked_lm import CLASSES, SHAPES, first_weights, log_likelihood, model_parts, score, sides, train
+from trawl.llm.masked_lm import CLASSES, ROUNDS, SHAPES, first_weights, log_likelihood, masked_words, model_parts, score, sides, train
 
 
 def test_probabilities_sum_to_one():
@@ -35,3 +35,17 @@ def test_held_out_order_scores_higher(spark):
     assert min(gain) > 0.1
     assert (got[-1].n_words, got[-1].log_likelihood, got[-1].per_word) == (0, 0.0, None) and got[None].n_words == 1
     assert score(docs.limit(0), train(docs.limit(0))).count() == 0
+
+
+def test_every_word_is_masked_once():
+    first = np.array([0, 5, 5, 6, 29])
+    assert sorted(np.concatenate([masked_words(first, turn) for turn in range(ROUNDS)])) == list(range(29))
+
+
+def test_rare_words_have_their_own_probability(spark):
+    words = [f"w{i}" for i in range(4500) for _ in range(3)] + [f"r{i}" for i in range(6000) for _ in range(1 + i % 2)]
+    random.Random(4).shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i::300])) for i in range(300)], "doc_id long, text string").repartition(4)
+    every = spark.createDataFrame([(i, w) for i, w in enumerate(sorted(set(words)))], "doc_id long, text string")
+    total = sum(np.exp(r.log_likelihood) for r in score(every, train(docs)).collect())
+    assert 0.98 < total < 1.001

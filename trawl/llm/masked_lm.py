@@ -5,13 +5,20 @@ are weighted by place and added up, and a two-step softmax gives the word's
 class and the word within it. It is trained in numpy where the documents lie.
 In each round every task starts from the shared weights, masks some words of
 each of its documents, and follows the gradient; the weights of all tasks are
-then averaged by the words they saw. A document's score is the sum of the
-log-probabilities of all its words, each given both sides.
+then averaged by the words they saw. The rounds mask different words, until
+each was masked once. A document's score is the sum of the log-probabilities
+of all its words, each given both sides.
+
+The softmax knows the most frequent words, and symbols that rarer ones share.
+A rare word has its symbol's probability times its own part of the symbol's
+occurrences. The counts behind that stay in a table, which grows with the
+corpus and is joined to the words of the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +29,25 @@ from ..session import materialize
 from .arrays import U64, flat, lower_ascii, pieces, word_names, words
 from .sums import SUMS, added_up
 
-CLASSES = 64  # and as many words in each; rarer words share the last class by hash
+CLASSES = 64  # and as many words in each; rarer words share the symbols of the last class by hash
 WORDS = CLASSES * CLASSES
 SIZE = 24  # numbers in a word's vector
 AROUND = (-2, -1, 1, 2)
-MASKED = 8  # in each round, one word in so many is masked and learnt from
+RARE = WORDS - CLASSES  # the first symbol of rare words
 ROUNDS, RATE, STEP = 2, 0.25, 2048
 SHAPES = {"vectors": (WORDS + 1, SIZE), "places": (4, SIZE), "classes": (SIZE + 1, CLASSES), "inner": (CLASSES, SIZE + 1, CLASSES)}
 TOTAL = sum(int(np.prod(s)) for s in SHAPES.values())
 BLOCK = 1 << 14
 
 
+class Model(NamedTuple):
+    names: np.ndarray  # of the frequent words, sorted
+    ids: np.ndarray
+    counts: np.ndarray  # by id
+    table: DataFrame  # (name, n) of every word of the corpus
+    weights: np.ndarray
+
+
 def model_parts(flat_weights: np.ndarray) -> dict:
     out, at = {}, 0
     for name, shape in SHAPES.items():
@@ -55,15 +70,21 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
     return weights
 
 
-def word_ids(text: np.ndarray, offsets: np.ndarray, known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(id of each word, first word of each row); known: sorted names."""
+def word_ids(text: np.ndarray, offsets: np.ndarray, known: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id of each word, first word of each row, name of each word); known: sorted names."""
     x = lower_ascii(text)
     starts, ends, first = words(x, offsets)
     names = word_names(x, starts, ends)
     at = np.searchsorted(known, names)
     at[at == len(known)] = 0
-    rare = WORDS - CLASSES + (names >> U64(58)).astype(np.int64)
-    return (np.where(known[at] == names, ids[at], rare) if len(known) else rare), first
+    rare = RARE + (names >> U64(58)).astype(np.int64)
+    return (np.where(known[at] == names, ids[at], rare) if len(known) else rare), first, names
+
+
+def masked_words(first: np.ndarray, turn: int) -> np.ndarray:
+    """The words that a round masks; every word is in one of the rounds."""
+    place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+    return np.flatnonzero(place % ROUNDS == turn)
 
 
 def sides(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -141,9 +162,9 @@ def learn(m: dict, ids: np.ndarray, around: np.ndarray) -> None:
         m["vectors"][WORDS] = 0
 
 
-def vocabulary(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(sorted names, ids) of the most frequent words, counts by id. All words
-    of all texts are counted; ids follow frequency, so a class holds words
+def vocabulary(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, DataFrame]:
+    """(sorted names, ids) of the most frequent words, counts by id, and the
+    table of all words' counts. Ids follow frequency, so a class holds words
     that are about as frequent."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,19 +176,21 @@ def vocabulary(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 yield pa.record_batch([pa.array(names.view(np.int64)), pa.array(n)], names=["name", "n"])
 
     sums = materialize(rows.mapInArrow(counted, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")))
-    top = sums.orderBy(F.desc("n"), "name").limit(WORDS - CLASSES).collect()
+    top = sums.orderBy(F.desc("n"), "name").limit(RARE).collect()
     names = np.array([r.name for r in top], np.int64).view(np.uint64)
     counts = np.zeros(WORDS)
     counts[: len(top)] = [r.n for r in top]
-    counts[WORDS - CLASSES:] = max(0, (sums.agg(F.sum("n")).first()[0] or 0) - counts.sum()) / CLASSES
+    for r in sums.groupBy(F.shiftrightunsigned("name", 58).alias("symbol")).agg(F.sum("n").alias("n")).collect():
+        counts[RARE + r.symbol] = r.n
+    counts[RARE:] -= np.bincount((names >> U64(58)).astype(np.int64), counts[: len(top)], CLASSES)
     order = np.argsort(names)
-    return names[order], order, counts
+    return names[order], order, counts, sums
 
 
-def train(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The model: (names, ids) of its words, and its weights."""
+def train(docs: DataFrame, text_col: str = "text") -> Model:
+    """The model of the texts' words."""
     rows = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("__text"))
-    known, ids, counts = vocabulary(rows)
+    known, ids, counts, table = vocabulary(rows)
     weights = first_weights(counts)
     for turn in range(ROUNDS):
         def learnt(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights, turn: int = turn) -> Iterator[pa.RecordBatch]:
@@ -176,9 +199,8 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarr
             for batch in batches:
                 text, offsets = flat(batch.column("__text"))
                 for a, b in pieces(offsets):
-                    found, first = word_ids(text[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], known, ids)
-                    masked = np.arange(len(found))
-                    masked = masked[(masked - np.repeat(first[:-1], np.diff(first))) % MASKED == turn * 3]
+                    found, first, _ = word_ids(text[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], known, ids)
+                    masked = masked_words(first, turn)
                     learn(m, found[masked], sides(found, first)[masked])
                     seen += len(masked)
             if seen:
@@ -189,25 +211,34 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarr
         for r in added_up(rows.mapInArrow(learnt, SUMS)):
             new[int(r.key): int(r.key) + BLOCK] = np.frombuffer(r.sums) / r.weight
         weights = new
-    return known, ids, weights
+    return Model(known, ids, counts, table, weights)
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, n_words, log_likelihood, per_word) of every row: the sum over
-    all its words, and their mean (null without words)."""
-    known, ids, weights = model
+    all its words, and their mean (null without words). A word that the corpus
+    doesn't have counts as seen once."""
+    known, ids, counts, table, weights = model
     kind = docs.schema[id_col].dataType.simpleString()
+    symbols = np.log(counts[RARE:] + 1)  # and one for all words never seen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model_parts(weights)
         for batch in batches:
             text, offsets = flat(batch.column("__text"))
             for a, b in pieces(offsets):
-                found, first = word_ids(text[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], known, ids)
-                total = np.append(0, np.cumsum(log_likelihood(m, found, sides(found, first))))[first]
-                n, total = np.diff(first), np.diff(total)
-                yield pa.record_batch([batch.column("__id").slice(a, b - a), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                                      names=["__id", "n_words", "log_likelihood", "per_word"])
+                found, first, names = word_ids(text[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], known, ids)
+                each, rare = log_likelihood(m, found, sides(found, first)), found >= RARE
+                each[rare] -= symbols[found[rare] - RARE]
+                total = np.diff(np.append(0, np.cumsum(each))[first])
+                cuts = np.append(0, np.cumsum(rare))[first]
+                yield pa.record_batch([batch.column("__id").slice(a, b - a), pa.array(np.diff(first)), pa.array(total),
+                                       pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(names[rare].view(np.int64)))],
+                                      names=["__id", "n_words", "total", "rare"])
 
     rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))
-    return rows.mapInArrow(run, f"__id {kind}, n_words long, log_likelihood double, per_word double").withColumnRenamed("__id", id_col)
+    rows = materialize(rows.mapInArrow(run, f"__id {kind}, n_words long, total double, rare array<long>").withColumn("row", F.monotonically_increasing_id()))
+    # A rare word's own count; the logarithm of 1 adds nothing.
+    own = rows.select("row", F.explode("rare").alias("name")).join(table.where("n > 1"), "name").groupBy("row").agg(F.sum(F.log("n")).alias("own"))
+    out = rows.drop("rare").join(own, "row", "left").withColumn("log_likelihood", F.col("total") + F.coalesce("own", F.lit(0.0)))
+    return out.select(F.col("__id").alias(id_col), "n_words", "log_likelihood", F.expr("if(n_words > 0, log_likelihood / n_words, null)").alias("per_word"))
