@@ -4,6 +4,8 @@ import random
 import zlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from trawl.llm.sharding import shard_by_size
 
 
@@ -34,3 +36,12 @@ def test_few_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a", "en", "s"), (2, "b", "en", "s")], "doc_id long, text string, lang string, source string")
     assert shard_by_size(docs, 24).count() == 2
     assert shard_by_size(docs.limit(0), 24).count() == 0
+
+
+def test_small_groups_are_never_split(spark):
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.format_string("text %06d", F.col("id") % 60_000).alias("text"),
+                                       F.lit("en").alias("lang"), F.lit("one").alias("source"))
+    got = shard_by_size(docs, 24)
+    assert got.groupBy("text_crc32", "size").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = [r["sum(size)"] for r in got.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 24 and max(sizes) - min(sizes) < 0.01 * sum(sizes) / 24

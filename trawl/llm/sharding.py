@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 DIGIT = 4096  # bins of one histogram
+BITS = 12  # of a digit
+HASH = 5  # digits of a text's hash
 
 
 def coordinate(df: DataFrame, name: str) -> Column:
@@ -48,7 +50,7 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     size is the text's UTF-8 bytes plus 8; the shards' sums differ by about a
     thousandth of a shard. slot counts a shard's rows from 0 without gaps.
     Equal texts stay in one shard, with the metadata of their smallest id,
-    unless they outweigh that tolerance where a border falls. A null text has
+    unless the copies of one text outweigh that tolerance where a border falls. A null text has
     size 8 and the checksum of no bytes; rows without id and repeated rows are placed
     like any other. The text's length is a dimension as well.
     """
@@ -62,7 +64,7 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     shared = materialize(rows.groupBy("kind", "size").agg(F.count("*").alias("n"), F.min(F.struct("__id", *dims)).alias("first")).where("n > 1").drop("n"))
     rows = rows.join(shared, ["kind", "size"], "left").select(
         "__id", "size", "text_crc32", *[F.coalesce(f"first.{d}", d).alias(d) for d in dims],
-        F.pmod(F.xxhash64("kind"), F.lit(DIGIT)).alias("t"), F.pmod(F.xxhash64("__id", "kind"), F.lit(DIGIT)).alias("r"))
+        F.shiftrightunsigned("kind", 64 - HASH * BITS).alias("t"), F.pmod(F.xxhash64("__id", "kind"), F.lit(DIGIT)).alias("r"))
     rows = materialize(rows)
 
     tree, spans, total = rows.withColumn("node", F.lit(1).cast("long")), {1: (0, shards)}, rows.agg(F.sum("size")).first()[0] or 0
@@ -74,24 +76,26 @@ def shard_by_size(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
             break
         place = F.array(*dims)[by_node(F.col("node"), {n: dims.index(d) for n, d in wide.items()})]
         want = {n: weights[n] * ((b - a) // 2) / (b - a) for n, (a, b) in open_.items() if n in wide}
-        # The border in three digits: the dimension, then the text's hash, then the row's.
+        # The border in digits: the dimension, then the text's hash, and the row's only inside a single text.
+        digits = [F.col("place"), *[F.shiftright("t", k * BITS).bitwiseAND(DIGIT - 1) for k in reversed(range(HASH))], F.col("r")]
         cut, below, part = dict.fromkeys(want, 0), dict.fromkeys(want, 0), inner.withColumn("place", place.cast("long"))
         left = dict(want)
-        for digit, column in enumerate(("place", "t", "r")):
+        for digit, column in enumerate(digits):
             if not left:
                 break
-            found = borders(part.where(F.col("node").isin(list(left))), F.col(column), {n: want[n] - below[n] for n in left})
+            found = borders(part.where(F.col("node").isin(list(left))), column, {n: want[n] - below[n] for n in left})
             for n, (bin_, under, size) in found.items():
                 below[n] += under
-                cut[n] += bin_ * DIGIT ** (2 - digit)
-                if size <= leaf / 1000 or digit == 2:  # the bin goes to the nearer side
+                cut[n] += bin_ * DIGIT ** (HASH + 1 - digit)
+                if size <= leaf / 1000 or digit == HASH + 1:  # the bin goes to the nearer side
                     if want[n] - below[n] > size / 2:
-                        cut[n] += DIGIT ** (2 - digit)
+                        cut[n] += DIGIT ** (HASH + 1 - digit)
                         below[n] += size
                     left.pop(n)
-            part = part.where(F.col(column) == by_node(F.col("node"), {n: x[0] for n, x in found.items()}))
-        key = (place.cast("long") * DIGIT + F.col("t")) * DIGIT + F.col("r")
-        over = (key >= by_node(F.col("node"), cut)).cast("long")
+            part = part.where(column == by_node(F.col("node"), {n: x[0] for n, x in found.items()}))
+        at = [by_node(F.col("node"), {n: c // low % high for n, c in cut.items()})
+              for low, high in ((DIGIT ** (HASH + 1), 2 * DIGIT), (DIGIT, DIGIT ** HASH), (1, DIGIT))]
+        over = (F.struct(place.cast("long"), "t", F.col("r").cast("long")) >= F.struct(*[x.cast("long") for x in at])).cast("long")
         tree = materialize(tree.withColumn("node", F.when(F.col("node").isin(list(want)), F.col("node") * 2 + over).otherwise(F.col("node"))))
         for n in want:
             a, b = spans.pop(n)
