@@ -1,10 +1,10 @@
 """Training sequences of a fixed length, packed from whole documents.
 
-Bin completion: the largest document left opens a sequence, which is completed
-by the filling that wastes least; of equal ones, the filling with the largest
-documents is taken, which no other dominates. Which sums the lengths left can
-reach is known from a table, so branches that waste more than the best-fit
-filling found first are never entered. All this runs on the number of
+Greedy bin completion: the largest document left opens a sequence, which is
+completed by the filling that wastes least. Which sums the lengths left can
+reach is known from a table. No choice is taken back, so where few short
+documents are left to fill gaps, more sequences than needed can be used.
+All this runs on the number of
 documents of each length, one filling at a time for as many sequences as the
 counts allow: the driver's work depends on the sequence length, not on the
 number of documents. Spark then deals the documents of each length out to the
