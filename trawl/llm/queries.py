@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .centroids import cluster_vectors
 from .decontamination import find_leaks
+from .filter_audit import filter_interactions
 from .languages import identify, language_profiles
 from .masked_lm import score, train
 from .near_copies import near_copy_groups
+from .near_vectors import near_vector_groups
 from .outliers import quality
 from .packing import pack_sequences
 from .sharding import shard_by_size
@@ -92,3 +95,21 @@ def byte_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word shingle sets are at least 85 % alike."""
     return near_copy_groups(documents(spark, folder), width=4, percent=85)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more; the least id of each is kept."""
+    groups = near_vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.95)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in one of 16 clusters, after three rounds."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), clusters=16, rounds=3)
+    components = F.concat_ws(",", F.transform("centroid", lambda x: x.cast("string")))
+    return found.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove, by language, in every order of them."""
+    return filter_interactions(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
