@@ -43,7 +43,8 @@ def test_work_loop_drains_the_frontier(spark, sf001):
     assert final.select("id").distinct().count() == n
     assert n > src.web_page.count()  # links were found and admitted
     site, server = (spark.read.parquet(latest_snapshot(spark, store, t)) for t in ("web_site", "web_server"))
-    left = frontier.drainable_pages(final, site, server).select("site_id").distinct()
+    has_result = fetched.select(F.col("id").alias("page_id"))
+    left = frontier.drainable_pages(final, site, server).join(has_result, "page_id").select("site_id").distinct()
     waiting = admission.refresh_site_robots(site, src.robots_response).filter("awaits_robots").select(F.col("id").alias("site_id"))
     assert left.join(waiting, "site_id", "left_anti").isEmpty()
     ids = final.join(src.web_page.select("id"), "id", "left_anti").agg(F.min("id"), F.max("id"), F.count("*")).first()

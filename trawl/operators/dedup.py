@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import wall_clock
 from ..functions.text import content_hash, page_text
 from ..session import materialize
-from .common import newest_delivery
+from .common import pick_newest, source_key
 from .content import page_hashes
 from .fetch import classify_fetch_result
 
@@ -105,48 +105,61 @@ def process_fetched_pages(fetched_html: DataFrame, fetch_response: DataFrame,
     batch page). Other pages carry no content. ``typed`` records successful
     document downloads as BINARY (see ``fetch.classify``).
     """
-    latest = newest_delivery(fetched_html, {"text": page_text("html")})
+    landed = materialize(deliveries(fetched_html))
+    newest = pick_newest(landed.drop("text"), ["html_hash", "place"], fetched_html)
     cls = classify_fetch_result(fetch_response, fetched_html, typed)
-    is_html = F.col("page_type_code") == "HTML"
-    p = latest.join(cls, "page_id").select(
-        "page_id", "page_type_code", "http_status_code", F.when(is_html, F.col("text")).alias("text"))
-    # the text comes materialised from the newest-delivery selection, so the
-    # two branches below re-read it instead of re-running the text pipeline
-    p = p.withColumn("html_hash", content_hash("text"))
-    return page_updates(p, stored_registry(web_page))
+    return with_text(settled_pages(newest, cls, stored_registry(web_page)), landed, ["place"])
+
 
+def deliveries(fetched_html: DataFrame) -> DataFrame:
+    """page_id, fetched_at, source key, place, text, html_hash of every page
+    source, worked out where it lies. ``place`` numbers the rows."""
+    rows = fetched_html.select("page_id", "fetched_at", source_key().alias("__k"), page_text("html").alias("text"))
+    return rows.withColumns({"html_hash": content_hash("text"), "place": F.monotonically_increasing_id()})
 
-def page_updates(p: DataFrame, registry: DataFrame) -> DataFrame:
-    """Page-store updates from classified pages with text and hash.
 
-    ``p`` holds page_id, page_type_code, http_status_code, text, html_hash
-    (text and hash for HTML rows). The keeper of a hash is the smallest stored
-    HTML page other than the page itself, else the smallest HTML page of ``p``.
+def settled_pages(newest: DataFrame, cls: DataFrame, registry: DataFrame) -> DataFrame:
+    """What becomes of each page, without its text: page_id, page_type_code,
+    http_status_code, html_hash, duplicate_page_id, and the columns that tell
+    where the text lies.
+
+    ``newest`` holds page_id, html_hash and those columns, ``cls`` the pages'
+    classes. The keeper of a hash is the smallest stored HTML page other than
+    the page itself, else the smallest HTML page of ``newest``.
     """
     is_html = F.col("page_type_code") == "HTML"
+    place = [c for c in newest.columns if c not in ("page_id", "html_hash")]
+    p = materialize(newest.join(cls, "page_id").select("page_id", "page_type_code", "http_status_code", "html_hash", *place))
     html_pages = p.filter(is_html).select("page_id", "html_hash")
     batch_min = html_pages.groupBy("html_hash").agg(F.min("page_id").alias("batch_min"))
     per_hash = materialize(
         batch_min.join(stored_keeper_excluding_self(html_pages, registry), "html_hash", "left"))
     stored = F.when(F.col("m1") == F.col("page_id"), F.col("m2")).otherwise(F.col("m1"))
-    # Only HTML rows carry a hash; joining the others on a null hash would send
-    # them all to one partition, so they bypass the hash join.
+    # Only HTML rows carry a hash; joining the others on it would send them all
+    # to a few partitions, so they bypass the hash join.
     hj = (p.filter(is_html).join(per_hash, "html_hash", "left")
           .withColumn("keeper", F.coalesce(stored, F.col("batch_min")))
           .drop("m1", "m2", "batch_min"))
     rest = p.filter(~is_html | F.col("page_type_code").isNull()).withColumn(
         "keeper", F.lit(None).cast("bigint"))
-    j = hj.unionByName(rest)
     dup = is_html & (F.col("keeper") != F.col("page_id"))
-    keep = is_html & ~dup
-    return j.select(
+    return hj.unionByName(rest).select(
         "page_id",
         F.when(dup, F.lit("DUPLICATE")).otherwise(F.col("page_type_code")).alias("page_type_code"),
         F.when(dup, F.lit(200)).otherwise(F.col("http_status_code")).alias("http_status_code"),
-        F.when(keep, F.col("text")).alias("html_content"),
-        F.when(keep, F.col("html_hash")).alias("html_hash"),
-        F.when(dup, F.col("keeper")).alias("duplicate_page_id"),
-    )
+        F.when(is_html & ~dup, F.col("html_hash")).alias("html_hash"),
+        F.when(dup, F.col("keeper")).alias("duplicate_page_id"), *place)
+
+
+def with_text(pages: DataFrame, texts: DataFrame, place: list[str]) -> DataFrame:
+    """Page-store updates: settled ``pages`` with the text of those that keep
+    theirs. This is the only step that moves text, and where the pages are few
+    enough to be broadcast, it stays where it lies."""
+    pages = materialize(pages)
+    keeps = F.col("html_hash").isNotNull()
+    kept = pages.filter(keeps).join(texts.select(*place, F.col("text").alias("html_content")), place)
+    rest = pages.filter(~keeps).withColumn("html_content", F.lit(None).cast("string"))
+    return kept.unionByName(rest).select("page_id", "page_type_code", "http_status_code", "html_content", "html_hash", "duplicate_page_id")
 
 
 def apply_page_updates(web_page: DataFrame, updates: DataFrame, as_of) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.urls import url_host, with_canonical
+from ..session import materialize
+from .fetch import final_response_per_page
 
 # Fetches of one server are split into minute buckets for ordering work, so a
 # hot server never becomes one window partition (politeness keeps a minute of
@@ -75,6 +77,34 @@ def politeness_violations(fetched_html: DataFrame, web_page: DataFrame,
         "page_id", "server_id", "fetched_at", "gap_seconds", "delay")
 
 
+def server_outages(fetch_response: DataFrame, fetched_html: DataFrame, web_page: DataFrame, web_site: DataFrame) -> DataFrame:
+    """server_id, first_page, started, ended, failed, recovered_at of each run
+    of failed fetches (no answer, or status 500 and above) of a server.
+
+    Fetches are ordered by time, then page id. Those of one run have the same
+    next good fetch, so a run is a plain group; that fetch is looked for within
+    the server's minute, then among its later minutes, so that a busy server's
+    fetches never gather in one task.
+    """
+    times = fetch_response.select("page_id", F.col("received_at").alias("at")).unionByName(fetched_html.select("page_id", F.col("fetched_at").alias("at")))
+    server = web_page.select(F.col("id").alias("page_id"), "site_id").join(
+        web_site.select(F.col("id").alias("site_id"), "server_id").filter("server_id is not null"), "site_id").select("page_id", "server_id")
+    status = F.col("status_code")
+    fetches = (final_response_per_page(fetch_response, fetched_html).join(times.groupBy("page_id").agg(F.max("at").alias("at")), "page_id").join(server, "page_id")
+               .select("server_id", F.date_trunc(GAP_BUCKET, "at").cast("timestamp_ntz").alias("b"), F.struct("at", "page_id").alias("fetch"),
+                       (status.isNull() | (status >= 500)).alias("bad")))
+    fetches = materialize(fetches)
+    good = F.when(~F.col("bad"), F.col("fetch"))
+    later = Window.partitionBy("server_id").orderBy("b").rowsBetween(1, Window.unboundedFollowing)
+    minutes = fetches.groupBy("server_id", "b").agg(F.min(good).alias("first")).withColumn("next_minute", F.min("first").over(later)).drop("first")
+    own = Window.partitionBy("server_id", "b").orderBy("fetch").rowsBetween(1, Window.unboundedFollowing)
+    runs = fetches.withColumn("next", F.min(good).over(own)).filter("bad").join(minutes, ["server_id", "b"])
+    runs = runs.groupBy("server_id", F.coalesce("next", "next_minute").alias("next")).agg(
+        F.min("fetch").alias("first"), F.max("fetch").alias("last"), F.count("*").alias("failed"))
+    return runs.select("server_id", F.col("first.page_id").alias("first_page"), F.col("first.at").alias("started"), F.col("last.at").alias("ended"),
+                       "failed", F.col("next.at").alias("recovered_at"))
+
+
 def last_visit_per_server(fetched_html: DataFrame, web_page: DataFrame, web_site: DataFrame,
                           web_server: DataFrame) -> DataFrame:
     """server_id, last_fetch, n_fetches, stored_last_visit, behind."""

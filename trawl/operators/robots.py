@@ -280,6 +280,17 @@ def robots_recheck_frontier(web_page: DataFrame, web_site: DataFrame, robots_res
     return before.filter("allowed").select("page_id", F.col("stored_url").alias("url"), "site_id", F.col("host").alias("domain"), "rule")
 
 
+def withdraw_pages(web_page: DataFrame, forbidden: DataFrame) -> DataFrame:
+    """``web_page`` with the ``forbidden`` (page_id) pages taken off the frontier.
+
+    Their rows stay, since links may lead to them, with neither a type nor a
+    status: they are not waiting, and were not fetched either.
+    """
+    out = forbidden.select(F.col("page_id").alias("id"), F.lit(True).alias("__out")).distinct()
+    cleared = ("page_type_code", "html_content", "html_hash", "duplicate_page_id", "http_status_code")
+    return web_page.join(out, "id", "left").select(*[F.when(F.col("__out").isNull(), F.col(c)).alias(c) if c in cleared else c for c in web_page.columns])
+
+
 def robots_visit_clock(robots_response: DataFrame, web_site: DataFrame, web_server: DataFrame, dns_answer: DataFrame) -> DataFrame:
     """web_server rows whose last_visit also counts robots.txt fetches.
 

@@ -17,14 +17,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.urls import strip_host_mask
-from ..operators import admission, checks, dedup, fetch, frontier, images, links, robots, sitemaps
+from ..functions.urls import URL_GRAMMAR, strip_host_mask, trim_blanks
+from ..operators import admission, checks, claims, dedup, fetch, frontier, images, links, robots, sitemaps
 from ..session import checkpoint_dir, materialize
-from ..sources.snapshots import append_rows, read_latest, write_snapshot
-from ..sources.tables import SCHEMAS, CrawlStore
+from ..sources.snapshots import append_rows, next_ids, path_exists, read_latest, write_snapshot
+from ..sources.tables import SCHEMAS, CrawlStore, page_rows
 
 DEFAULT_AS_OF = frontier.DEFAULT_AS_OF
 
@@ -45,42 +45,40 @@ class StoreState:
         """Sites whose pages may be fetched: their robots.txt was answered."""
         return admission.answered_sites(self.table("web_site"), self.base.robots_response)
 
+    @property
+    def removed_hosts_path(self) -> str:
+        return f"{self.store.rstrip('/')}/removed_hosts"
+
+    def not_removed(self, urls: DataFrame) -> DataFrame:
+        """The ``urls`` rows whose host was not removed for good."""
+        if not path_exists(self.spark, self.removed_hosts_path):
+            return urls
+        removed = self.spark.read.schema("host string").parquet(self.removed_hosts_path).distinct()
+        host = F.coalesce(F.lower(F.regexp_extract(trim_blanks("url"), URL_GRAMMAR, 3)), F.lit(""))
+        return urls.withColumn("host", host).join(removed, "host", "left_anti").select(urls.columns)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         write_snapshot(df, self.store, name)
         return self.table(name)
 
 
-def _next_ids(df: DataFrame, existing: DataFrame, id_col: str = "id") -> DataFrame:
-    """Give rows of ``df`` the ids after the largest id of ``existing``,
-    without gaps: rows are numbered in their partition, and each partition
-    starts where the ones before it end (one row a partition is counted)."""
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    n = F.monotonically_increasing_id()  # partition above, 33 bits of place below
-    rows = materialize(df.withColumn("__n", n).withColumn("__p", F.shiftright("__n", 33)))
-    before = rows.groupBy("__p").count()
-    before = before.select("__p", (F.sum("count").over(Window.orderBy("__p")) - F.col("count")).alias("__before"))
-    place = F.col("__n").bitwiseAND((1 << 33) - 1)
-    return materialize(rows.join(before, "__p").withColumn(id_col, F.lit(int(top) + 1) + F.col("__before") + place)
-                       .drop("__n", "__p", "__before"))
-
-
 def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> dict:
     """Admit candidate rows into the store: new servers, sites and FRONTIER pages.
 
     Stored sites first take the robots.txt answers that have landed since:
-    pages that the new rules forbid leave the frontier as failed fetches (links
-    may lead to them, so their rows stay), and the robots.txt fetches count as
+    pages that the new rules forbid leave the frontier (links may lead to them,
+    so their rows stay), and the robots.txt fetches count as
     visits of their servers.
     Candidates that can never be admitted go to ``<store>/rejects/url_candidate``,
     and robots.txt files that nobody has fetched yet to ``<store>/robots_to_fetch``.
     Returns the new rows of each table (already written as new snapshots).
     """
     dns, robots_response = state.base.dns_answer, state.base.robots_response
+    candidates = state.not_removed(candidates)
     site, page = state.table("web_site"), state.table("web_page")
-    forbidden = materialize(robots.robots_recheck_frontier(page, site, robots_response).select(F.col("page_id").alias("id"), F.lit(True).alias("__forbidden")))
+    forbidden = materialize(robots.robots_recheck_frontier(page, site, robots_response).select("page_id"))
     if not forbidden.isEmpty():
-        page = state.write("web_page", page.join(forbidden, "id", "left").withColumn(
-            "page_type_code", F.when(F.col("__forbidden").isNull(), F.col("page_type_code"))))
+        page = state.write("web_page", robots.withdraw_pages(page, forbidden))
     server = state.write("web_server", robots.robots_visit_clock(robots_response, site, state.table("web_server"), dns))
     site = state.write("web_site", admission.refresh_site_robots(site, robots_response))
     append_rows(admission.quarantine_bad_candidates(candidates), f"{state.store}/rejects/url_candidate")
@@ -88,7 +86,7 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
     append_rows(robots.robots_txt_urls(candidates, dns, site).join(answered, "host", "left_anti"), f"{state.store}/robots_to_fetch")
 
     new_srv = admission.register_new_servers(candidates, dns, server, allow)
-    new_srv = _next_ids(new_srv, server)
+    new_srv = next_ids(new_srv, server)
     server = state.write("web_server", server.unionByName(new_srv.select(server.columns)))
 
     new_sites = admission.register_new_sites(candidates, dns, site, robots_response, allow)
@@ -97,26 +95,17 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
         F.min("server_id").alias("server_id"))
     new_sites = new_sites.join(by_ip, "ip", "left").select(
         "domain", "server_id", "robots_content", "sitemap_content", "delay")
-    new_sites = _next_ids(new_sites, site)
+    new_sites = next_ids(new_sites, site)
     site = state.write("web_site", site.unionByName(new_sites.select(site.columns)))
 
     adm = admission.admit_frontier_pages(candidates, dns, site, robots_response, page, allow)
     site_of = site.select(F.lower("domain").alias("host"), F.col("id")).groupBy("host").agg(
         F.min("id").alias("site_id"))
-    rows = _next_ids(_page_rows(adm.join(site_of, "host", "left")), page)
+    rows = next_ids(page_rows(adm.join(site_of, "host", "left")), page)
     state.write("web_page", page.unionByName(rows.select(page.columns)))
     return {"web_server": new_srv, "web_site": new_sites, "web_page": rows}
 
 
-def _page_rows(df: DataFrame) -> DataFrame:
-    """FRONTIER page rows (without ids) from (site_id, url) rows."""
-    return df.select(
-        "site_id", F.lit("FRONTIER").alias("page_type_code"), "url",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("html_content", "string"), ("html_hash", "string"), ("duplicate_page_id", "bigint"),
-           ("http_status_code", "int"), ("accessed_time", "timestamp_ntz")]])
-
-
 def feed_sitemap_sites(state: StoreState) -> DataFrame:
     """Sites that publish a sitemap get no link-found pages (the sitemap gate);
     expand their sitemaps and append the found URLs as FRONTIER pages under
@@ -124,8 +113,8 @@ def feed_sitemap_sites(state: StoreState) -> DataFrame:
     test. Returns the new rows."""
     site, page = state.table("web_site"), state.table("web_page")
     found = sitemaps.expand_sitemaps(site, state.base.sitemap_response, page)
-    found = found.groupBy("url").agg(F.min("site_id").alias("site_id"))
-    rows = _next_ids(_page_rows(found), page)
+    found = state.not_removed(found.groupBy("url").agg(F.min("site_id").alias("site_id")))
+    rows = next_ids(page_rows(found), page)
     state.write("web_page", page.unionByName(rows.select(page.columns)))
     return rows
 
@@ -154,7 +143,8 @@ def _at(as_of, k: int) -> str:
     return t.isoformat(sep=" ")
 
 
-def _store_dir(spark, store_dir):
+def store_folder(spark, store_dir):
+    """``store_dir``, or a new folder beside the cluster's checkpoints."""
     return store_dir or f"{checkpoint_dir(spark).rstrip('/')}/crawl-store-{uuid.uuid4().hex[:12]}"
 
 
@@ -166,7 +156,7 @@ def crawl_start(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
     Returns the pages claimed, with page_id, url, site_id, server_id, round.
     """
-    state = StoreState(spark, data_dir, _store_dir(spark, store_dir))
+    state = StoreState(spark, data_dir, store_folder(spark, store_dir))
     seeds = state.base.url_candidate.filter(F.col("origin") == "seed")
     admit_into_store(state, seeds, allow)
     feed_sitemap_sites(state)
@@ -180,38 +170,42 @@ def crawl_start(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                     as_of=DEFAULT_AS_OF, allow=None, typed: bool = False) -> DataFrame:
-    """Run the crawl until no page of the frontier can be fetched any more.
-
-    Servers take their pages oldest first, and pages found on the way get
-    larger ids. So each turn takes the whole frontier as it stands, however
-    long the servers have to wait between its pages, and moves their clocks
-    on: classify, clean, hash and de-duplicate what the fetch layer has landed
-    for these pages, update the page store, record images, admit the links
-    found, and record the edges. Pages of locked servers stay, and so do those
-    of sites whose robots.txt nobody has answered for yet. With ``typed``, document downloads become BINARY pages with a page_data row.
+    """Run the crawl until no landed fetch result is left to process.
+
+    Each turn takes the claimed pages and those of the frontier whose result
+    the fetch layer has landed: classify, clean, hash and de-duplicate them,
+    update the page store, record images, admit the links found, and record the
+    edges. Pages of the frontier are taken however long their servers had to
+    wait between them, and move their servers' clocks on. Pages without a
+    result stay as they are, and the run after it has landed processes them; so
+    do pages of locked servers and of sites whose robots.txt nobody has
+    answered for. With ``typed``, document downloads become BINARY pages with a
+    page_data row.
 
     Returns the final page snapshot.
     """
-    state = StoreState(spark, data_dir, _store_dir(spark, store_dir))
+    state = StoreState(spark, data_dir, store_folder(spark, store_dir))
     fetched, responses = state.base.fetched_html, state.base.fetch_response
+    landed = materialize(claims.landed_results(fetched, responses, typed))
     while True:
         page, server = state.table("web_page"), state.table("web_server")
-        batch = materialize(frontier.drainable_pages(page, state.open_sites(), server))
-        if batch.isEmpty():
+        news = materialize(claims.awaited_results(page, landed))
+        batch = materialize(frontier.drainable_pages(page, state.open_sites(), server).join(news, "page_id", "left_semi"))
+        claimed = materialize(news.filter("claimed").select("page_id").unionByName(batch.select("page_id")))
+        if claimed.isEmpty():
             return page
         state.write("web_server", frontier.clocks_after_draining(server, batch, as_of))
-        claimed = batch.select("page_id")
         got = fetched.join(claimed, "page_id", "left_semi")
         resp = responses.join(claimed, "page_id", "left_semi")
-        upd = dedup.process_fetched_pages(got, resp, page, typed)
         page = frontier.claim_batch_pages(page, batch)
+        upd = claims.claimed_page_updates(page, got, resp, typed)
         state.write("web_page", dedup.apply_page_updates(page, upd, as_of))
         if typed:
             stored = state.table("page_data")
-            docs = _next_ids(fetch.page_data_rows(fetch.binary_page_records(resp, got)), stored)
+            docs = next_ids(fetch.page_data_rows(fetch.binary_page_records(resp, got)), stored)
             state.write("page_data", stored.unionByName(docs.select(stored.columns)))
         stored = state.table("web_image")
-        imgs = _next_ids(images.image_rows(images.extract_page_images(got), as_of), stored)
+        imgs = next_ids(images.image_rows(images.extract_page_images(got), as_of), stored)
         state.write("web_image", stored.unionByName(imgs.select(stored.columns)))
         found = materialize(links.extract_page_links(got).join(
             got.groupBy("page_id").agg(F.max("fetched_at").alias("found_at")), "page_id"))

@@ -188,6 +188,11 @@ def politeness_violations(spark, data_dir):
     return reports.politeness_violations(s.fetched_html, s.web_page, s.web_site)
 
 
+def server_outages(spark, data_dir):
+    s = _s(spark, data_dir)
+    return reports.server_outages(s.fetch_response, s.fetched_html, s.web_page, s.web_site)
+
+
 def last_visit_per_server(spark, data_dir):
     s = _s(spark, data_dir)
     return reports.last_visit_per_server(s.fetched_html, s.web_page, s.web_site, s.web_server)

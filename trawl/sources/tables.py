@@ -9,6 +9,7 @@ down to the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, I, B = T.LongType(), T.StringType(), T.IntegerType(), T.BooleanType()
@@ -53,6 +54,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def page_rows(df: DataFrame) -> DataFrame:
+    """FRONTIER page rows (without ids) from (site_id, url) rows."""
+    return df.select(
+        "site_id", F.lit("FRONTIER").alias("page_type_code"), "url",
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("html_content", "string"), ("html_hash", "string"), ("duplicate_page_id", "bigint"),
+           ("http_status_code", "int"), ("accessed_time", "timestamp_ntz")]])
+
+
 class CrawlStore:
     """Lazy readers for the tables under one store folder."""
 
