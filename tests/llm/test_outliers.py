@@ -24,3 +24,21 @@ def test_verdicts(spark):
     assert got[3002].kept and got[3000].n_words == 0
     assert without_outliers(docs).count() == 1500 - 75 + 3
     assert quality(docs.limit(0)).count() == 0
+
+
+def test_rare_languages_and_moderate_junk(spark):
+    """Clean texts of a language with longer words stay; texts with a symbol on
+    every third word, or with many repeated lines, go."""
+    r = random.Random(7)
+    word = lambda least=1, most=9: "".join(r.choice("abcdefghijklmnop") for _ in range(r.randint(least, most)))
+    line = lambda: " ".join(word() for _ in range(10))
+    rows = [(i, "\n".join(line() for _ in range(r.choice([2, 6, 30]))) + r.choice(["", "", "", " 5%", " a & b"]), "en", f"s{i % 4}") for i in range(1000)]
+    rows += [(1000 + i, " ".join(word(5, 16) for _ in range(150 + 40 * i)), "fi", f"s{i % 2}") for i in range(5)]
+    lines = [line() for _ in range(140)]
+    junk = [" ".join(word() + "#" * (k % 2) for k in range(200)), " ".join(word() + "*" * (k % 3 == 0) for k in range(200)), "\n".join(lines + lines[:40]),
+            "\n".join(x for k in range(20) for x in (line(), "more"))]
+    rows += [(2000 + i, text, "en", "s1") for i, text in enumerate(junk)] + [(3000 + i, text, "fi", "s9") for i, text in enumerate(junk)]
+    got = {g.doc_id: g for g in quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4)).collect()}
+    assert [i for i in range(1005) if not got[i].kept] == []
+    assert [i for i in got if i >= 2000 and got[i].kept] == []
+    assert not any(got[2000 + i].base_failed for i in range(2))
