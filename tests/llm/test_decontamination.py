@@ -36,6 +36,26 @@ def test_planted_passages(spark):
     got = find_leaks(docs, bench).collect()
     assert {(g.doc_id, g.item_id) for g in got} == want | {(None, 0)}
     assert all(g.n_matched <= g.n_words for g in got)
-    kept = {x.doc_id for x in without_leaks(docs, bench).collect()}
-    assert kept == {i for i, _ in rows} - {i for i, _ in want}
+    kept = [x.doc_id for x in without_leaks(docs, bench).collect()]
+    assert set(kept) == {i for i, _ in rows if i is not None} - {i for i, _ in want}
     assert find_leaks(docs, bench.limit(0)).count() == 0 and find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_and_rows_without_id(spark):
+    """Short items are found with one change in 5 to 8 words and two in 9 or 10,
+    whichever words change; those under 4 words only as whole documents."""
+    rows, want = [(None, "nothing of interest here"), (None, "q4w0 q4w1 q4w2 q4w3"), (5, "clean"), (5, "q2w0 q2w1"), (6, "so q2w0 q2w1 it is")], {(5, 2), (None, 4)}
+    items = [(n, " ".join(f"q{n}w{k}" for k in range(n))) for n in range(1, 13)]
+    for n, text in items:
+        for k in range(3):
+            for changed in combinations(range(n), k):
+                i = 1000 + len(rows)
+                rows.append((i, "before " * (n > 3) + " ".join("x" if j in changed else w for j, w in enumerate(text.split())) + " after" * (n > 3)))
+                if k <= 3 * n // 13:
+                    want.add((i, n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert {(g.doc_id, g.item_id) for g in find_leaks(docs, bench).collect()} == want
+    leaking = {i for i, _ in want}
+    kept = sorted(map(str, (tuple(x) for x in without_leaks(docs, bench).collect())))
+    assert kept == sorted(str(r) for r in rows if r[0] not in leaking or r in (rows[0], rows[2]))

@@ -21,6 +21,11 @@ from .arrays import U64, flat, lower_ascii, mix, pieces, word_names, words
 # Any 13 words with 3 of them changed still match one of these masks somewhere.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5), (0, 1, 6, 8, 9))
 WINDOW, CHANGED = 13, 3
+# Items of under 11 words are too short for the masks. Cut into one run more
+# than the words that may change, they keep one run whole.
+SHORT = 11
+TINY = 4  # an item of fewer words is an everyday phrase: only a document that is nothing else leaks it
+COMPARED = 2_000_000  # words compared at once
 BLOCK_WORDS = 2_000_000  # benchmark words that one pass over the documents carries along
 
 
@@ -42,10 +47,17 @@ class Benchmark:
         starts, ends, self.first = words(text, offsets)
         self.names, self.ids = word_names(text, starts, ends), items.column("id").to_numpy()
         self.item = np.repeat(np.arange(len(self.ids)), np.diff(self.first))
+        self.size = np.diff(self.first)
+        parts = CHANGED * self.size // WINDOW + 1
+        run = np.where(self.size < SHORT, self.size // parts, 0)[self.item]
+        inside = np.arange(len(self.item)) - self.first[self.item]
         self.seeds = []
-        for salt, mask in enumerate(MASKS):
+        for salt, mask in enumerate((*MASKS, *(tuple(range(n)) for n in range(1, SHORT) if (run == n).any()))):
             n = max(0, len(self.names) - mask[-1])
-            place = np.flatnonzero(self.item[:n] == self.item[mask[-1]:]) if n else np.zeros(0, np.int64)
+            use = self.item[:n] == self.item[mask[-1]:] if n else np.zeros(0, bool)
+            if salt >= len(MASKS):
+                use &= (run[:n] == len(mask)) & (inside[:n] % len(mask) == 0)
+            place = np.flatnonzero(use)
             hashes = seeds(self.names, mask, salt)[place]
             order = np.argsort(hashes)
             sieve = np.zeros(1 << 22, bool)
@@ -69,67 +81,82 @@ class Benchmark:
         found = np.unique(np.concatenate(found, axis=1), axis=1)
         return found[0], found[1], found[2]
 
-    def verified(self, names: np.ndarray, first: np.ndarray) -> Iterator[tuple]:
-        """(row, item, start, length, matches) of aligned passages in which
-        some WINDOW words (or the whole item, if shorter) hold CHANGED changed
-        words at most (shorter: in proportion)."""
-        for row, item, shift in zip(*self.hits(names, first)):
-            a = max(self.first[item], first[row] - shift)
-            b = min(self.first[item + 1], first[row + 1] - shift)
-            size = min(WINDOW, self.first[item + 1] - self.first[item])
-            if b - a < size:
-                continue
-            same = self.names[a:b] == names[a + shift: b + shift]
-            total = np.append(0, np.cumsum(same))
-            good = np.flatnonzero(total[size:] - total[:-size] >= size - CHANGED * size // WINDOW)
-            if len(good):
-                x, y = good[0], good[-1] + size
-                yield row, item, a + x + shift - first[row], y - x, total[y] - total[x]
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """(id_col, item_col, start, n_words, n_matched): per document and benchmark
-    item the longest passage of the item that the document holds.
-
-    start counts the document's words [^\\x20\\x09-\\x0D]+ from 0; A-Z match a-z.
-    The benchmark travels with the tasks in blocks of about BLOCK_WORDS words,
-    one pass over the documents for each, so a large benchmark costs passes,
-    not memory. Null and empty texts match nothing; items of fewer than 6
-    words are too short to be found; repeated rows give repeated ids' longest
-    passage once.
-    """
-    spark = docs.sparkSession
+    def verified(self, names: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+        """Columns row, item, start, length, matches of aligned passages in
+        which some WINDOW words (or the whole item, if shorter) hold CHANGED
+        changed words at most (shorter: in proportion)."""
+        row, item, shift = self.hits(names, first)
+        a = np.maximum(self.first[item], first[row] - shift)
+        n = np.minimum(self.first[item + 1], first[row + 1] - shift) - a
+        size = np.minimum(WINDOW, self.size[item])
+        fits = (n >= size) & ((size >= TINY) | (np.diff(first)[row] == size))
+        row, item, shift, a, n, size = (x[fits] for x in (row, item, shift, a, n, size))
+        upto = np.append(0, np.cumsum(n))
+        lo = 0
+        while lo < len(n):  # alignments of a few million words at a time
+            hi = max(lo + 1, int(np.searchsorted(upto, upto[lo] + COMPARED, "right")) - 1)
+            k = np.repeat(np.arange(lo, hi), n[lo:hi])
+            at = np.arange(len(k)) - (upto[k] - upto[lo])  # place in the alignment
+            total = np.append(0, np.cumsum(self.names[a[k] + at] == names[a[k] + at + shift[k]]))
+            here = np.flatnonzero(at + size[k] <= n[k])
+            w = size[k[here]]
+            good = here[total[here + w] - total[here] >= w - CHANGED * w // WINDOW]
+            which, x = np.unique(k[good], return_index=True)
+            y = np.append(x[1:], len(good)) - 1
+            begin, stop = good[x], good[y] + size[which]
+            yield np.stack([row[which], item[which], a[which] + at[begin] + shift[which] - first[row[which]], stop - begin, total[stop] - total[begin]])
+            lo = hi
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
+    """(__id, __name, item, start, n_words, n_matched) of every aligned passage;
+    __name is a hash of the document's text."""
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(size // (6 * BLOCK_WORDS)) + 1
-    rows = docs.select(F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("__text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("__id"), F.xxhash64(text_col).alias("__name"), F.col(text_col).alias("__text"))
     found = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        against = Benchmark(part)
+        against = Benchmark(items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow())
 
         def run(batches: Iterator[pa.RecordBatch], against: Benchmark = against) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 text, offsets = flat(batch.column("__text"))
-                out = []
                 for a, b in pieces(offsets):
                     own = lower_ascii(text[offsets[a]: offsets[b]])
                     starts, ends, first = words(own, offsets[a: b + 1] - offsets[a])
-                    out += [(a + row, *rest) for row, *rest in against.verified(word_names(own, starts, ends), first)]
-                if out:
-                    row, item, *rest = np.array(out, np.int64).T
-                    yield pa.record_batch([batch.column("__id").take(pa.array(row)), pa.Array.from_pandas(against.ids[item]).cast(pa.int64()), *map(pa.array, rest)],
-                                          names=["__id", "item", "start", "n_words", "n_matched"])
+                    for row, item, *rest in against.verified(word_names(own, starts, ends), first):
+                        row = pa.array(row + a)
+                        yield pa.record_batch([batch.column("__id").take(row), batch.column("__name").take(row),
+                                               pa.Array.from_pandas(against.ids[item]).cast(pa.int64()), *map(pa.array, rest)],
+                                              names=["__id", "__name", "item", "start", "n_words", "n_matched"])
 
-        one = rows.mapInArrow(run, "__id long, item long, start long, n_words long, n_matched long")
+        one = rows.mapInArrow(run, "__id long, __name long, item long, start long, n_words long, n_matched long")
         found = one if found is None else found.unionByName(one)
+    return found
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """(id_col, item_col, start, n_words, n_matched): per document and benchmark
+    item the longest passage of the item that the document holds.
+
+    start counts the document's words [^\\x20\\x09-\\x0D]+ from 0; A-Z match a-z.
+    The benchmark travels with the tasks in blocks of about BLOCK_WORDS words,
+    one pass over the documents for each, so a large benchmark costs passes,
+    not memory. Null and empty texts match nothing. Items of fewer than 4
+    words match only documents that hold nothing else. Rows of one id, or
+    without id, give their longest passage once.
+    """
+    found = _passages(docs, benchmark, id_col, text_col, item_col, item_text_col)
     best = found.groupBy("__id", "item").agg(F.max(F.struct("n_matched", -F.col("start"), "n_words")).alias("best"))
     return best.select(F.col("__id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.col2")).alias("start"),
                        F.col("best.n_words").alias("n_words"), F.col("best.n_matched").alias("n_matched"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **names) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(docs, benchmark, id_col, **names).select(id_col).distinct()
-    return docs.join(leaks, id_col, "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which :func:`find_leaks` finds nothing. Rows that
+    share an id, or have none, are judged each by its own text."""
+    leaks = _passages(docs, benchmark, id_col, text_col, item_col, item_text_col).select("__id", "__name").distinct()
+    return docs.join(leaks, F.col(id_col).cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__name")), "left_anti")

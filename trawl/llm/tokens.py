@@ -41,7 +41,6 @@ class Encoder:
 
     def __init__(self, data: str):
         self.tokenizer = Tokenizer.from_str(data)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.forget()
 
     def forget(self) -> None:
