@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from trawl.llm.packing import filling, pack_sequences, plan
+from trawl.llm.packing import completed, filling, pack_sequences, plan
 
 
 def test_filling_wastes_least():
@@ -31,6 +31,41 @@ def test_plan_is_near_the_lower_bound():
     assert n <= -(-lengths.sum() // 2048) * 1.002 + 1
 
 
+def least_sequences(items, size):
+    """Fewest sequences by trying every subset as the last one's content."""
+    sums = [sum(x for i, x in enumerate(items) if s >> i & 1) for s in range(1 << len(items))]
+    best = [0] * len(sums)
+    for s in range(1, len(sums)):
+        low, best[s], part = s & -s, len(items), s
+        while part:
+            if part & low and sums[part] <= size:
+                best[s] = min(best[s], best[s ^ part] + 1)
+            part = (part - 1) & s
+    return best[-1]
+
+
+def test_few_documents_take_the_fewest_sequences():
+    r = random.Random(5)
+    cases = [[10, 9, 8, 5, 5, 4, 4, 2]] + [[r.randint(1, 13) for _ in range(r.randint(1, 9))] for _ in range(150)]
+    for items in cases:
+        found = completed(np.bincount(items, minlength=17))
+        assert sorted(x for lengths, times in found for x in lengths * times) == sorted(items)
+        assert all(sum(lengths) <= 16 for lengths, _ in found)
+        assert sum(times for _, times in found) == least_sequences(items, 16), items
+
+
+def test_search_is_never_worse_than_best_fit():
+    r, size = np.random.default_rng(4), 512
+    counts = np.bincount(r.integers(100, 260, 3000), minlength=size + 1)
+    left, greedy = counts.copy(), 0
+    while left.any():
+        largest = np.flatnonzero(left)[-1]
+        left[largest] -= 1
+        np.subtract.at(left, filling(left, size - largest), 1)
+        greedy += 1
+    assert sum(times for _, times in completed(counts)) <= greedy
+
+
 def test_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     r = random.Random(3)

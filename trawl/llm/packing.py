@@ -1,20 +1,20 @@
 """Training sequences of a fixed length, packed from whole documents.
 
-Greedy bin completion: the largest document left opens a sequence, which is
-completed by the filling that wastes least. Which sums the lengths left can
-reach is known from a table. No choice is taken back, so where few short
-documents are left to fill gaps, more sequences than needed can be used.
-All this runs on the number of
-documents of each length, one filling at a time for as many sequences as the
-counts allow: the driver's work depends on the sequence length, not on the
-number of documents. Spark then deals the documents of each length out to the
-places planned for it.
+Bin completion: the largest document left opens a sequence, and the fillings
+that could complete it are tried from the fullest on. The first descent takes
+the best fit each time and gives the incumbent; from then on a branch is left
+as soon as it has wasted more than a better plan could afford. All this runs on
+the number of documents of each length, one filling for as many sequences as
+the counts allow, so the driver's work depends on the sequence length, not on
+the number of documents. Spark then deals the documents of each length out to
+the places planned for it.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +25,24 @@ from ..session import materialize
 from .tokens import encoded
 
 
-def filling(counts: np.ndarray, room: int) -> list[int]:
-    """Lengths, largest first, that fill ``room`` as far as ``counts`` allow."""
-    best_fit, left = [], room
+EFFORT = 2_000_000  # lengths looked at after the incumbent; a plan that is proven least ends the search before
+
+
+def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[list[int]]:
+    """Sets of lengths, largest first, that leave at most ``waste`` of ``room``:
+    fullest first, and of these the ones with more of the largest lengths.
+
+    Left out are dominated ones: a document left over would still fit, or fit
+    in place of a smaller one.
+    """
+    room, waste = int(room), int(waste)
     have = np.flatnonzero(counts[: room + 1])
-    have = have[have > 0][::-1]
-    for x in have:
-        k = min(int(counts[x]), left // int(x))
-        best_fit += [int(x)] * k
-        left -= x * k
-    if left == 0 or not len(have):
-        return best_fit
+    have = [int(x) for x in have[have > 0][::-1]]
     # reach[i]: bit s is set if lengths from the i-th on can sum up to s.
     full = (1 << (room + 1)) - 1
     reach = [1]
-    for x in have[::-1]:
-        sums, k, x = reach[-1], min(int(counts[x]), room // int(x)), int(x)
-        step = 1
+    for x in reversed(have):
+        sums, k, step = reach[-1], min(int(counts[x]), room // x), 1
         while k > 0:  # 1, 2, 4, ... copies and the rest
             step = min(step, k)
             sums |= (sums << (x * step)) & full
@@ -49,15 +50,77 @@ def filling(counts: np.ndarray, room: int) -> list[int]:
             step *= 2
         reach.append(sums)
     reach.reverse()
-    left = reach[0].bit_length() - 1
-    out = []
-    for i, x in enumerate(map(int, have)):
-        k = min(int(counts[x]), left // x)
-        while not reach[i + 1] >> (left - k * x) & 1:
-            k -= 1
-        out += [x] * k
-        left -= k * x
-    return out
+
+    def sets(i: int, left: int) -> Iterator[list[int]]:
+        if left == 0:
+            yield []
+            return
+        for j in range(i, len(have)):
+            if not reach[j] >> left & 1:
+                return
+            x = have[j]
+            for k in range(min(int(counts[x]), left // x), 0, -1):
+                if reach[j + 1] >> (left - k * x) & 1:
+                    for rest in sets(j + 1, left - k * x):
+                        yield [x] * k + rest
+
+    def dominated(found: list[int], gap: int) -> bool:
+        left = [x for x in have if counts[x] > found.count(x)]
+        return any(x <= gap or any(y < x <= y + gap for y in found) for x in left)
+
+    for total in range(room, max(room - waste, 0) - 1, -1):
+        if reach[0] >> total & 1:
+            for found in sets(0, total):
+                if total == room or not dominated(found, room - total):
+                    yield found
+
+
+def filling(counts: np.ndarray, room: int) -> list[int]:
+    """Lengths, largest first, that fill ``room`` as far as ``counts`` allow."""
+    return next(fillings(counts, room, room))
+
+
+def completed(counts: np.ndarray) -> list[tuple[list[int], int]]:
+    """(lengths in a sequence, number of such sequences) that take up all
+    documents, in as few sequences as the search finds."""
+    counts, size = counts.astype(np.int64).copy(), len(counts) - 1
+    lengths = np.arange(size + 1)
+    total, effort, best, fewest = int(counts @ lengths), EFFORT, [], None
+    path, used = [], 0  # (option taken, lengths, times) of each level
+
+    def take(option: int) -> bool:
+        """Open sequences with the largest document by the level's option:
+        fillings in order, each as often as possible, then once."""
+        nonlocal used, effort
+        largest = int(np.flatnonzero(counts)[-1])
+        spare = size if fewest is None else (fewest - 1) * size - total - (used * size - (total - int(counts @ lengths)))
+        if spare < 0:
+            return False
+        counts[largest] -= 1
+        found = next(islice(fillings(counts, size - largest, min(spare, size - largest)), option // 2, None), None)
+        effort -= (50 + np.count_nonzero(counts)) * (fewest is not None)
+        counts[largest] += 1
+        if found is None:
+            return False
+        own = np.bincount([largest, *found], minlength=size + 1)
+        times = 1 if option % 2 else int((counts[own > 0] // own[own > 0]).min())
+        counts[:] -= own * times
+        used += times
+        path.append((option, [largest, *found], times))
+        return True
+
+    option = 0
+    while True:
+        while counts.any() and take(option):
+            option = 0
+        if not counts.any() and (fewest is None or used < fewest):
+            best, fewest = [(found, times) for _, found, times in path], used
+        if effort <= 0 or not path or fewest * size - total < size:
+            return best
+        option, found, times = path.pop()
+        option += 1 if times > 1 or option % 2 else 2  # once is the same as often if there is one
+        counts += np.bincount(found, minlength=size + 1) * times
+        used -= times
 
 
 def plan(counts: np.ndarray) -> np.ndarray:
@@ -65,21 +128,13 @@ def plan(counts: np.ndarray) -> np.ndarray:
     length, from that rank on up to the next row's, lie at ``offset`` of
     consecutive sequences. counts[n] is the number of documents of length n;
     the last index is the sequence length."""
-    counts, size = counts.astype(np.int64).copy(), len(counts) - 1
-    ranks, sequence, rows = np.zeros_like(counts), 0, []
-    while counts.any():
-        largest = int(np.flatnonzero(counts)[-1])
-        counts[largest] -= 1
-        lengths = [largest, *filling(counts, size - largest)]
-        counts[largest] += 1
-        used = np.bincount(lengths, minlength=size + 1)
-        times = int((counts[used > 0] // used[used > 0]).min())
+    ranks, sequence, rows = np.zeros(len(counts), np.int64), 0, []
+    for lengths, times in completed(counts):
         at = 0
         for n in lengths:
             rows.append((n, ranks[n], sequence, at))
             ranks[n] += times
             at += n
-        counts -= used * times
         sequence += times
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
