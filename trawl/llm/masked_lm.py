@@ -34,7 +34,8 @@ WORDS = CLASSES * CLASSES
 SIZE = 24  # numbers in a word's vector
 AROUND = (-2, -1, 1, 2)
 RARE = WORDS - CLASSES  # the first symbol of rare words
-ROUNDS, RATE, STEP = 2, 0.25, 2048
+ROUNDS, STEP = 2, 4096
+RATE = np.float32(0.35 / 256)  # of a word in a step
 SHAPES = {"vectors": (WORDS + 1, SIZE), "places": (4, SIZE), "classes": (SIZE + 1, CLASSES), "inner": (CLASSES, SIZE + 1, CLASSES)}
 TOTAL = sum(int(np.prod(s)) for s in SHAPES.values())
 BLOCK = 1 << 14
@@ -98,13 +99,6 @@ def sides(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def hidden(m: dict, around: np.ndarray) -> np.ndarray:
-    """A column for each word: its neighbours' weighted sum, and 1."""
-    h = np.ones((SIZE + 1, len(around)), np.float32)
-    h[:SIZE] = sum(m["vectors"].take(around[:, k], 0) * m["places"][k] for k in range(4)).T
-    return h
-
-
 def softmax(x: np.ndarray) -> np.ndarray:
     """Of each column, in place: with words side by side, numpy adds whole rows."""
     x -= x.max(0)
@@ -125,8 +119,8 @@ def log_likelihood(m: dict, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
     out, near = np.zeros(len(ids)), [m["vectors"] * m["places"][k] for k in range(4)]
     for c, rows in by_class(ids):
         both = np.concatenate([m["classes"], m["inner"][c]], axis=1).T.copy()
-        for a in range(0, len(rows), STEP):
-            at = rows[a: a + STEP]
+        for a in range(0, len(rows), 2048):
+            at = rows[a: a + 2048]
             h = np.ones((len(at), SIZE + 1), np.float32)
             h[:, :SIZE] = sum(near[k].take(around[at, k], 0) for k in range(4))
             x = (both @ h.T).reshape(2, CLASSES, len(at))  # the class, and the word within it
@@ -138,27 +132,34 @@ def log_likelihood(m: dict, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
 
 
 def learn(m: dict, ids: np.ndarray, around: np.ndarray) -> None:
-    """Gradient steps of STEP masked words each."""
-    rate = np.float32(RATE / STEP * 8)
+    """Gradient steps of STEP masked words each, sorted by class."""
     for a in range(0, len(ids), STEP):
-        own, near = ids[a: a + STEP], around[a: a + STEP]
-        h = hidden(m, near)
+        kind = (ids[a: a + STEP] // CLASSES).astype(np.uint8)
+        order = np.argsort(kind, kind="stable")
+        own, near = ids[a: a + STEP][order], around[a: a + STEP][order]
+        beside = [m["vectors"].take(near[:, k], 0) for k in range(4)]
+        h = np.ones((SIZE + 1, len(own)), np.float32)
+        h[:SIZE] = sum(v * p for v, p in zip(beside, m["places"])).T
         miss = softmax(m["classes"].T @ h)
         miss[own // CLASSES, np.arange(len(own))] -= 1
         back = m["classes"] @ miss
-        m["classes"] -= rate * (h @ miss.T)
-        for c, at in by_class(own):
-            g = h[:, at]
-            miss = softmax(m["inner"][c].T @ g)
-            miss[own[at] % CLASSES, np.arange(len(at))] -= 1
+        m["classes"] -= RATE * (h @ miss.T)
+        cuts = np.append(0, np.cumsum(np.bincount(kind, minlength=CLASSES)))
+        for c in np.flatnonzero(np.diff(cuts)):
+            at = slice(cuts[c], cuts[c + 1])
+            miss = softmax(m["inner"][c].T @ h[:, at])
+            miss[own[at] % CLASSES, np.arange(miss.shape[1])] -= 1
             back[:, at] += m["inner"][c] @ miss
-            m["inner"][c] -= rate * (g @ miss.T)
+            m["inner"][c] -= RATE * (h[:, at] @ miss.T)
         back = np.clip(back[:SIZE], -1, 1).T
-        change = np.stack([back * m["places"][k] for k in range(4)])
+        change = np.concatenate([back * p for p in m["places"]])
         for k in range(4):
-            m["places"][k] -= rate * 0.1 * (back * m["vectors"].take(near[:, k], 0)).sum(0)
-        cells = near.T[:, :, None] * SIZE + np.arange(SIZE)
-        m["vectors"] -= rate * np.bincount(cells.ravel(), change.ravel(), m["vectors"].size).reshape(-1, SIZE).astype(np.float32)
+            m["places"][k] -= RATE * np.float32(0.1) * np.einsum("ij,ij->j", back, beside[k])
+        word = near.T.ravel().astype(np.uint16)
+        order = np.argsort(word, kind="stable")
+        word = word[order]
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        m["vectors"][word[first]] -= RATE * np.add.reduceat(change[order], first)
         m["vectors"][WORDS] = 0
 
 
