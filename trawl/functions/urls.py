@@ -9,6 +9,8 @@ back, instead of canonicalising every repeated row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -263,8 +265,7 @@ def resolve_link(link, base) -> Column:
 
 def is_static_asset(c) -> Column:
     """The whole URL text ends with '.js', '.css' or '.ico' (case-sensitive)."""
-    ends = "|".join(x.lstrip(".") for x in STATIC_ASSET_SUFFIXES)
-    return col_(c).rlike(rf"\.({ends})\z")
+    return reduce(Column.__or__, [col_(c).endswith(suffix) for suffix in STATIC_ASSET_SUFFIXES])
 
 
 def is_sitemap_url(c) -> Column:

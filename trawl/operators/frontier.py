@@ -10,24 +10,13 @@ share of the frontier does not land in one task.
 
 from __future__ import annotations
 
-import datetime as _dt
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.clock import wall_clock
 
 DEFAULT_AS_OF = "2026-03-16 00:00:00"
 
-# Python functions of this module run on executors (vectorised UDF / grouped
-# map); ship them by value so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _ts(v) -> F.Column:
     return wall_clock(v)
 
@@ -130,40 +119,6 @@ def fifo_frontier_top(web_page: DataFrame, web_site: DataFrame, web_server: Data
     return top.withColumn("rank", F.row_number().over(Window.orderBy("page_id")).cast("int"))
 
 
-_SCHEDULE_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()), T.StructField("server_id", T.LongType()),
-    T.StructField("round", T.IntegerType())])
-
-
-def _simulate_server(start_us: int, rounds: int):
-    """Per-server round simulation over that server's few possible picks."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("page_id")
-        lock = pdf["lock"].iloc[0]
-        lv = pdf["lv_us"].iloc[0]
-        if lock is None or pd.isna(lock) or bool(lock) or pd.isna(lv):
-            return pd.DataFrame({"page_id": [], "server_id": [], "round": []})
-        last = int(lv)
-        ids = pdf["page_id"].tolist()
-        delays = pdf["delay_us"].tolist()
-        taken = [False] * len(ids)
-        out_p, out_r = [], []
-        for k in range(1, rounds + 1):
-            t = start_us + (k - 1) * 1_000_000
-            for i in range(len(ids)):
-                if not taken[i] and t - last > delays[i]:
-                    taken[i] = True
-                    out_p.append(ids[i])
-                    out_r.append(k)
-                    last = t
-                    break
-        sid = pdf["server_id"].iloc[0]
-        return pd.DataFrame({"page_id": out_p, "server_id": [sid] * len(out_p), "round": out_r})
-
-    return run
-
-
 def crawl_schedule_rounds(web_page: DataFrame, web_site: DataFrame, web_server: DataFrame,
                           start=DEFAULT_AS_OF, rounds: int = 50) -> DataFrame:
     """page_id, server_id, round of every page chosen in rounds 1..R.
@@ -173,16 +128,26 @@ def crawl_schedule_rounds(web_page: DataFrame, web_site: DataFrame, web_server:
     last visit becomes that time. Within one server and one delay value pages
     are always taken in id order, so at most R pages per (server, delay) can
     ever be chosen: a per-group top-R (``row_number``, limited before the
-    shuffle) bounds each server's input, and the remaining sequential
-    simulation runs per server on that bounded set.
+    shuffle) bounds each server's queue, and the rounds fold over that queue.
     """
     f = frontier_with_servers(web_page, web_site, web_server).filter(
-        F.col("delay").isNotNull())
+        F.col("delay").isNotNull() & ~F.col("lock") & F.col("last_visit").isNotNull())
     w = Window.partitionBy("server_id", "delay").orderBy("page_id")
     top = f.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= rounds)
-    start_us = int((_dt.datetime.fromisoformat(str(start)) - _dt.datetime(1970, 1, 1))
-                   / _dt.timedelta(microseconds=1))
-    lv_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', last_visit)")
-    x = top.select("page_id", "server_id", (F.col("delay").cast("long") * 1_000_000).alias("delay_us"),
-                   F.col("lock"), lv_us.alias("lv_us"))
-    return x.groupBy("server_id").applyInPandas(_simulate_server(start_us, rounds), _SCHEDULE_SCHEMA)
+    micros = lambda t: F.timestamp_diff("MICROSECOND", wall_clock("1970-01-01 00:00:00"), t)
+    queues = top.groupBy("server_id").agg(
+        F.sort_array(F.collect_list(F.struct("page_id", (F.col("delay").cast("long") * 1_000_000).alias("wait")))).alias("queue"),
+        micros(F.max("last_visit")).alias("last"))
+    first = micros(_ts(start))
+
+    def fetch(state: F.Column, round_: F.Column) -> F.Column:
+        """The state after a round: the first page whose delay is over is taken."""
+        now = first + (round_ - 1) * 1_000_000
+        page = F.get(F.filter(state["queue"], lambda p: now - state["last"] > p["wait"]), F.lit(0))["page_id"]
+        return F.when(page.isNull(), state).otherwise(F.struct(
+            now.alias("last"), F.filter(state["queue"], lambda p: p["page_id"] != page).alias("queue"),
+            F.array_append(state["taken"], F.struct(page.alias("page_id"), round_.cast("int").alias("round"))).alias("taken")))
+
+    begin = F.struct("last", "queue", F.array().cast("array<struct<page_id: bigint, round: int>>").alias("taken"))
+    taken = F.aggregate(F.sequence(F.lit(1).cast("long"), F.lit(rounds).cast("long")), begin, fetch, lambda state: state["taken"])
+    return queues.select("server_id", F.inline(taken)).select("page_id", "server_id", "round")

@@ -142,8 +142,7 @@ def approx_distinct_urls_per_host(url_candidate: DataFrame, lg_nom_entries: int
     distinct URLs it holds every hash and is exact, above it its relative
     standard error is under 1 %.
     """
-    texts = url_candidate.select("url").distinct()
-    c = with_canonical(texts, "url", "canonical").filter(F.col("canonical").isNotNull())
+    c = with_canonical(url_candidate.select("url"), "url", "canonical").filter(F.col("canonical").isNotNull())
     c = c.select("canonical", url_host("canonical").alias("host"))
     g = c.groupBy("host").agg(F.theta_sketch_agg("canonical", lg_nom_entries).alias("s"))
     return g.select("host", F.theta_sketch_estimate("s").cast("double").alias("approx_urls"))
