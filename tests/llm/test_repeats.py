@@ -6,7 +6,7 @@ import re
 import pytest
 
 from trawl.llm.substrings import remove_repeated_passages
-from trawl.llm.suffixes import remove_repeated_bytes
+from trawl.llm.suffixes import remove_repeated_bytes, without_repeats
 
 
 def made_up(seed: int) -> list:
@@ -84,3 +84,13 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(none).count() == 0
     assert remove_repeated_bytes(none).count() == 0
+
+
+def test_clashing_columns(spark):
+    """Columns named like the added ones pass through the cut texts unharmed."""
+    text = "the same sentence stands in both of these documents, word for word"
+    rows = [(1, text, 7, "a", 5), (2, "x " + text, 8, "b", 6), (3, None, 9, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept long, n_removed string, n_chars long")
+    assert sorted(map(tuple, without_repeats(docs).collect())) == [(1, text, 7, "a", len(text)), (2, "x ", 8, "b", 2), (3, None, 9, None, None)]
+    got = {g.doc_id: g for g in remove_repeated_bytes(docs).collect()}
+    assert bytes(got[2].kept) == b"x " and got[2].n_removed == len(text)

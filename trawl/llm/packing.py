@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,12 @@ from .tokens import encoded
 EFFORT = 2_000_000  # lengths looked at after the incumbent; a plan that is proven least ends the search before
 
 
-def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[list[int]]:
+def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[list[int] | None]:
     """Sets of lengths, largest first, that leave at most ``waste`` of ``room``:
     fullest first, and of these the ones with more of the largest lengths.
 
-    Left out are dominated ones: a document left over would still fit, or fit
-    in place of a smaller one.
+    None stands for a dominated one: a document left over would still fit, or
+    fit in place of a smaller one.
     """
     room, waste = int(room), int(waste)
     have = np.flatnonzero(counts[: room + 1])
@@ -71,8 +70,7 @@ def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[list[int]]:
     for total in range(room, max(room - waste, 0) - 1, -1):
         if reach[0] >> total & 1:
             for found in sets(0, total):
-                if total == room or not dominated(found, room - total):
-                    yield found
+                yield found if total == room or not dominated(found, room - total) else None
 
 
 def filling(counts: np.ndarray, room: int) -> list[int]:
@@ -97,8 +95,13 @@ def completed(counts: np.ndarray) -> list[tuple[list[int], int]]:
         if spare < 0:
             return False
         counts[largest] -= 1
-        found = next(islice(fillings(counts, size - largest, min(spare, size - largest)), option // 2, None), None)
-        effort -= (50 + np.count_nonzero(counts)) * (fewest is not None)
+        cost, passed, found = 50 + int(np.count_nonzero(counts)), 0, None
+        for found in fillings(counts, size - largest, min(spare, size - largest)):
+            effort -= cost * (fewest is not None)
+            passed += found is not None
+            if passed > option // 2 or effort <= 0:
+                break
+        found = found if passed > option // 2 else None
         counts[largest] += 1
         if found is None:
             return False

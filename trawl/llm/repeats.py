@@ -43,9 +43,13 @@ LOW = U64(0xFFFFFFFF)
 Units = Callable[[pa.RecordBatch], Iterator[tuple[int, int, np.ndarray, np.ndarray]]]
 
 
+ADDED = ("n_units", "n_removed", "n_spans", "kept")
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """docs with __id, __text and __mark, which tells rows of one id apart."""
-    return docs.withColumns({
+    """docs with __id, __text and __mark, which tells rows of one id apart, and
+    without other columns of the names that the result adds."""
+    return docs.drop(*[c for c in ADDED if c not in (id_col, text_col)]).withColumns({
         "__id": F.col(id_col).cast("long"), "__text": F.col(text_col),
         "__mark": F.xxhash64(F.col(text_col)).bitwiseAND(0xFFFF).cast("int")})
 
@@ -277,8 +281,9 @@ def repeated_windows(docs: DataFrame, units: Units, size: int, before: int, afte
 
 def result(docs: DataFrame, found: DataFrame, cut: Callable) -> DataFrame:
     """``docs`` columns plus what ``cut(batch)`` makes of each document."""
+    docs = docs.drop(*ADDED)
     names = docs.columns
-    new = {"n_units": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+    new = dict(zip(ADDED, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))
     fields = ", ".join(f"`{k}` {t}" for k, t in zip(new, ("long", "long", "long", "binary")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

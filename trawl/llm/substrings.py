@@ -95,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Adds n_units (words), n_removed, n_spans (removed runs) and kept (the
     remaining words joined by one space, UTF-8). Words are [^\\x20\\x09-\\x0D]+;
     windows are judged on the input. Nulls, repeated rows and long texts: see
-    repeats.py. Columns of those names must not be in ``docs``.
+    repeats.py. Columns of ``docs`` with those names are replaced.
     """
     rows = keyed(docs, id_col, text_col)
     found = repeated_windows(rows, word_units(size), size, 2, 2, recompressed, "<u8",

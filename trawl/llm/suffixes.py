@@ -87,7 +87,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Adds n_units (bytes of the UTF-8 text), n_removed, n_spans (removed runs)
     and kept (the remaining bytes; a cut may split a character). Matches stay
     within one document and are judged on the input. Nulls, repeated rows and
-    long texts: see repeats.py. Columns of those names must not be in ``docs``.
+    long texts: see repeats.py. Columns of ``docs`` with those names are replaced.
     """
     rows = keyed(docs, id_col, text_col)
     found = repeated_windows(rows, byte_units(size), size, 0, SEED, least_buckets, "u1",
@@ -98,6 +98,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars", size: int = 50) -> DataFrame:
     """``docs`` with the text that :func:`remove_repeated_bytes` leaves, less
     the halves of cut characters, and its length. Null texts stay null."""
-    cut = remove_repeated_bytes(docs, id_col, text_col, size)
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(F.col(text_col))
-    return cut.withColumn(text_col, text).withColumn(length_col, F.length(text_col).cast("long")).select(*docs.columns)
+    private = {c: f"__{i}" for i, c in enumerate(docs.columns)}  # so that no column clashes with those added
+    cut = remove_repeated_bytes(docs.toDF(*private.values()), private[id_col], private[text_col], size)
+    whole = F.col(private[text_col])
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(whole)
+    new = {text_col: text, length_col: F.length(text).cast("long")}
+    return cut.select(*[(new[c] if c in new else F.col(own)).alias(c) for c, own in private.items()])
