@@ -34,7 +34,7 @@ WORDS = CLASSES * CLASSES
 SIZE = 24  # numbers in a word's vector
 AROUND = (-2, -1, 1, 2)
 RARE = WORDS - CLASSES  # the first symbol of rare words
-ROUNDS, STEP = 2, 4096
+ROUNDS, STEP, TOGETHER = 2, 4096, 32
 RATE = np.float32(0.35 / 256)  # of a word in a step
 SHAPES = {"vectors": (WORDS + 1, SIZE), "places": (4, SIZE), "classes": (SIZE + 1, CLASSES), "inner": (CLASSES, SIZE + 1, CLASSES)}
 TOTAL = sum(int(np.prod(s)) for s in SHAPES.values())
@@ -100,10 +100,11 @@ def sides(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    """Of each column, in place: with words side by side, numpy adds whole rows."""
-    x -= x.max(0)
+    """Of each row, in place. Beyond 60 a logit decides alone, so it is cut there
+    and can't overflow."""
+    np.clip(x, -60, 60, out=x)
     np.exp(x, out=x)
-    x /= x.sum(0)
+    x *= 1 / x.sum(-1, keepdims=True)
     return x
 
 
@@ -132,35 +133,44 @@ def log_likelihood(m: dict, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
 
 
 def learn(m: dict, ids: np.ndarray, around: np.ndarray) -> None:
-    """Gradient steps of STEP masked words each, sorted by class."""
+    """Gradient steps of STEP masked words each.
+
+    A step's words lie in blocks of TOGETHER places, each block for one class,
+    so that one stacked product serves all classes. Places left over hold
+    zeros, which change nothing.
+    """
+    vectors, places = m["vectors"], m["places"]
     for a in range(0, len(ids), STEP):
-        kind = (ids[a: a + STEP] // CLASSES).astype(np.uint8)
-        order = np.argsort(kind, kind="stable")
-        own, near = ids[a: a + STEP][order], around[a: a + STEP][order]
-        beside = [m["vectors"].take(near[:, k], 0) for k in range(4)]
-        h = np.ones((SIZE + 1, len(own)), np.float32)
-        h[:SIZE] = sum(v * p for v, p in zip(beside, m["places"])).T
-        miss = softmax(m["classes"].T @ h)
-        miss[own // CLASSES, np.arange(len(own))] -= 1
-        back = m["classes"] @ miss
-        m["classes"] -= RATE * (h @ miss.T)
-        cuts = np.append(0, np.cumsum(np.bincount(kind, minlength=CLASSES)))
-        for c in np.flatnonzero(np.diff(cuts)):
-            at = slice(cuts[c], cuts[c + 1])
-            miss = softmax(m["inner"][c].T @ h[:, at])
-            miss[own[at] % CLASSES, np.arange(miss.shape[1])] -= 1
-            back[:, at] += m["inner"][c] @ miss
-            m["inner"][c] -= RATE * (h[:, at] @ miss.T)
-        back = np.clip(back[:SIZE], -1, 1).T
-        change = np.concatenate([back * p for p in m["places"]])
+        order = np.argsort((ids[a: a + STEP] // CLASSES).astype(np.uint8), kind="stable")
+        own, near = np.divmod(ids[a: a + STEP].take(order), CLASSES), around[a: a + STEP].take(order, 0).T.copy()
+        sizes = np.bincount(own[0], minlength=CLASSES)
+        blocks = -(-sizes // TOGETHER)
+        kind = np.repeat(np.arange(CLASSES), blocks)  # of each block
+        at = np.arange(len(order)) + np.repeat(TOGETHER * (np.cumsum(blocks) - blocks) - np.cumsum(sizes) + sizes, sizes)
+
+        beside = [vectors.take(words_there, 0) for words_there in near]
+        h = np.zeros((len(kind) * TOGETHER, SIZE + 1), np.float32)
+        h[at, :SIZE] = sum(v * p for v, p in zip(beside, places))
+        h[at, SIZE] = 1
+        h = h.reshape(-1, TOGETHER, SIZE + 1)
+
+        miss = softmax(h @ m["classes"])
+        miss[np.arange(len(kind)), :, kind] -= 1
+        back = miss @ m["classes"].T
+        m["classes"] -= RATE * (h.reshape(-1, SIZE + 1).T @ miss.reshape(-1, CLASSES))
+        inner = m["inner"].take(kind, 0)
+        miss = softmax(h @ inner)
+        miss.reshape(-1, CLASSES)[at, own[1]] -= 1
+        back += miss @ inner.swapaxes(1, 2)
+        for c, change in zip(kind, RATE * (h.swapaxes(1, 2) @ miss)):
+            m["inner"][c] -= change
+
+        back = np.clip(back.reshape(-1, SIZE + 1)[:, :SIZE].take(at, 0), -1, 1)
+        changes = (back.T[:, None] * places.T[:, :, None]).reshape(SIZE, -1)
         for k in range(4):
-            m["places"][k] -= RATE * np.float32(0.1) * np.einsum("ij,ij->j", back, beside[k])
-        word = near.T.ravel().astype(np.uint16)
-        order = np.argsort(word, kind="stable")
-        word = word[order]
-        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        m["vectors"][word[first]] -= RATE * np.add.reduceat(change[order], first)
-        m["vectors"][WORDS] = 0
+            places[k] -= RATE * np.float32(0.1) * np.einsum("ij,ij->j", back, beside[k])
+        vectors -= RATE * np.array([np.bincount(near.ravel(), c, WORDS + 1) for c in changes], np.float32).T
+        vectors[WORDS] = 0
 
 
 def vocabulary(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, DataFrame]:
