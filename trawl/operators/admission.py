@@ -18,6 +18,7 @@ from ..functions.urls import (URL_GRAMMAR, host_allowed, strip_host_mask, trim_b
                               with_canonical)
 from ..session import materialize
 from .common import newest_per_key
+from .known_urls import absent_urls
 from .robots import (DEFAULT_BOT, DEFAULT_DELAY, parse_robots_rules, robots_crawl_delay,
                      robots_fetch_bodies, robots_sitemap_directives, site_robots_bodies,
                      url_permissions)
@@ -151,8 +152,7 @@ def admit_frontier_pages(url_candidate: DataFrame, dns_answer: DataFrame, web_si
     its site publishes no sitemap, and no stored page has exactly that URL.
     """
     res, gate = _tested_hosts(url_candidate, dns_answer, web_site, robots_response, allow, bot)
-    open_ = res.join(gate, "host", "left").filter(F.col("sitemap_content").isNull()) \
-        .join(web_page.select("url"), "url", "left_anti")
+    open_ = absent_urls(res.join(gate, "host", "left").filter(F.col("sitemap_content").isNull()), web_page)
     return _permitted(open_, web_site, robots_response, bot).withColumn("page_type_code", F.lit("FRONTIER"))
 
 
@@ -226,7 +226,7 @@ def new_urls_not_in_store(url_candidate: DataFrame, web_page: DataFrame) -> Data
     c = with_canonical(c, "url", "canonical").filter(F.col("canonical").isNotNull())
     g = c.groupBy(F.col("canonical").alias("url")).agg(
         F.min("ff").alias("first_found"), F.sum("n").alias("n_rows"))
-    return g.join(web_page.select("url"), "url", "left_anti")
+    return absent_urls(g, web_page)
 
 
 QUARANTINE_REASONS = ["blank", "scheme", "relative", "netloc", "too_long"]
