@@ -59,3 +59,13 @@ def test_short_items_and_rows_without_id(spark):
     leaking = {i for i, _ in want}
     kept = sorted(map(str, (tuple(x) for x in without_leaks(docs, bench).collect())))
     assert kept == sorted(str(r) for r in rows if r[0] not in leaking or r in (rows[0], rows[2]))
+
+
+def test_alignments_that_all_fail(spark):
+    """A seed's five words alone propose a passage; with no true one beside it, nothing is found."""
+    item = [f"w{k}" for k in range(20)]
+    text = [w if k in MASKS[0] else f"other{k}" for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert find_leaks(docs, bench).count() == 0
+    assert without_leaks(docs, bench).count() == 1
