@@ -89,3 +89,12 @@ def test_drop_materialized_removes_only_own_folders(spark):
     assert drop_materialized(spark) >= 1
     assert not os.path.exists(path)
     assert drop_materialized(spark) == 0
+
+
+def test_candidate_urls_are_spread_and_each_host_comes_once(spark):
+    rows = [(f" http://host{k % 7}/p{k % 900} ",) for k in range(3000)] + [("HTTP://HOST1/x",), ("https://host1/x",), (None,), ("",)]
+    urls, one = admission.distinct_urls(spark.createDataFrame(rows, "url string"))
+    assert sorted(str(r.url) for r in urls.collect()) == sorted({str(u and u.strip()) for u, in rows})
+    assert len(urls.inputFiles()) > 1  # later steps read them in more than one task
+    hosts = admission.candidate_hosts(one).select("scheme", "host").collect()
+    assert sorted(map(tuple, hosts)) == sorted([("http", f"host{k}") for k in range(7)] + [("https", "host1")])

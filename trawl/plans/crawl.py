@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import URL_GRAMMAR, strip_host_mask, trim_blanks
 from ..operators import admission, checks, claims, dedup, fetch, frontier, images, links, robots, sitemaps
-from ..session import checkpoint_dir, materialize
+from ..session import checkpoint_dir, materialize, spread
 from ..sources.snapshots import append_rows, next_ids, path_exists, read_latest, write_snapshot
 from ..sources.tables import SCHEMAS, CrawlStore, page_rows
 
@@ -82,14 +82,15 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
     server = state.write("web_server", robots.robots_visit_clock(robots_response, site, state.table("web_server"), dns))
     site = state.write("web_site", admission.refresh_site_robots(site, robots_response))
     append_rows(admission.quarantine_bad_candidates(candidates), f"{state.store}/rejects/url_candidate")
+    urls, one_per_host = admission.distinct_urls(candidates)
     answered = robots_response.select(F.lower("domain").alias("host"))
-    append_rows(robots.robots_txt_urls(candidates, dns, site).join(answered, "host", "left_anti"), f"{state.store}/robots_to_fetch")
+    append_rows(robots.robots_txt_urls(one_per_host, dns, site).join(answered, "host", "left_anti"), f"{state.store}/robots_to_fetch")
 
-    new_srv = admission.register_new_servers(candidates, dns, server, allow)
+    new_srv = admission.register_new_servers(one_per_host, dns, server, allow)
     new_srv = next_ids(new_srv, server)
     server = state.write("web_server", server.unionByName(new_srv.select(server.columns)))
 
-    new_sites = admission.register_new_sites(candidates, dns, site, robots_response, allow)
+    new_sites = admission.register_new_sites(one_per_host, dns, site, robots_response, allow)
     by_ip = server.select(F.col("id").alias("server_id"),
                           strip_host_mask("ip_address").alias("ip")).groupBy("ip").agg(
         F.min("server_id").alias("server_id"))
@@ -98,7 +99,7 @@ def admit_into_store(state: StoreState, candidates: DataFrame, allow=None) -> di
     new_sites = next_ids(new_sites, site)
     site = state.write("web_site", site.unionByName(new_sites.select(site.columns)))
 
-    adm = admission.admit_frontier_pages(candidates, dns, site, robots_response, page, allow)
+    adm = admission.admit_frontier_pages(urls, dns, site, robots_response, page, allow)
     site_of = site.select(F.lower("domain").alias("host"), F.col("id")).groupBy("host").agg(
         F.min("id").alias("site_id"))
     rows = next_ids(page_rows(adm.join(site_of, "host", "left")), page)
@@ -207,8 +208,8 @@ def crawl_work_loop(spark: SparkSession, data_dir: str, store_dir: str | None =
         stored = state.table("web_image")
         imgs = next_ids(images.image_rows(images.extract_page_images(got), as_of), stored)
         state.write("web_image", stored.unionByName(imgs.select(stored.columns)))
-        found = materialize(links.extract_page_links(got).join(
-            got.groupBy("page_id").agg(F.max("fetched_at").alias("found_at")), "page_id"))
+        found = materialize(spread(links.extract_page_links(got).join(
+            got.groupBy("page_id").agg(F.max("fetched_at").alias("found_at")), "page_id")))
         admit_into_store(state, found.select("url", F.lit("link").alias("origin"),
                                              F.col("page_id").alias("from_page"), "found_at"), allow)
         stored = state.table("web_link")
