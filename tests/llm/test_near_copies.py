@@ -3,6 +3,7 @@
 import random
 import re
 
+from trawl.llm import near_copies
 from trawl.llm.components import connected_components
 from trawl.llm.near_copies import near_copy_groups
 
@@ -51,6 +52,23 @@ def test_groups(spark):
         assert sorted([tuple(g) for g in got], key=repr) == brute_force(rows, width, percent)
 
 
+def test_equal_texts_are_compared_once(spark, monkeypatch):
+    """Copies add no sketch blocks to join on; an id whose second text is a copy keeps the links of its first."""
+    compared, write = [], near_copies.materialize
+
+    def watched(df):
+        out = write(df)
+        if "hub" in out.columns:
+            compared.append({r.doc for r in out.select("doc").distinct().collect()})
+        return out
+    monkeypatch.setattr(near_copies, "materialize", watched)
+    text = lambda a: " ".join(f"{a}{i}" for i in range(200))
+    rows = [(i, text("copy")) for i in range(10, 40)] + [(50, text("near")), (50, text("copy")), (60, text("near") + " more")]
+    got = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 10) for i in [*range(10, 40), 50, 60]}
+    assert compared[0] == {50, 60}
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
